@@ -71,20 +71,22 @@ def as_audit_record(flat: DataFrame) -> DataFrame:
     return flat.select(
         "id", "op", F.col("database").alias("db_name"), F.col("before").alias("log_before"),
         F.col("after").alias("log_after"), F.col("tableName").alias("t_name"), "ts",
-        "seq", "koffset")
+        "seq", "koffset", "kpartition", "topic")
 
 
 def upsert_latest(records: DataFrame) -> DataFrame:
     """One record per id: the highest position wins, ties by the higher offset.
 
+    Remaining ties (snapshot rows of two tables with equal key, capture time and
+    offset) are broken by partition and topic so the result is deterministic.
     ``max_by`` runs with a partial aggregation before the shuffle on ``id``, and
     the ordering key travels with the record so later batches can be merged.
     """
-    order = F.struct("seq", "koffset")
+    order = F.struct("seq", "koffset", "kpartition", "topic")
     latest = records.groupBy("id").agg(
-        F.max_by(F.struct(*AUDIT_COLUMNS[1:], "seq", "koffset"), order).alias("_r"))
+        F.max_by(F.struct(*AUDIT_COLUMNS[1:], "seq", "koffset", "kpartition", "topic"), order).alias("_r"))
     return latest.select("id", *[F.col("_r")[c].alias(c) for c in AUDIT_COLUMNS[1:]],
-                         F.col("_r")["seq"].alias("seq"), F.col("_r")["koffset"].alias("koffset"))
+                         *[F.col("_r")[c].alias(c) for c in ("seq", "koffset", "kpartition", "topic")])
 
 
 def audit_date(ts: Column) -> Column:

@@ -10,7 +10,7 @@ from changeflow.operators.audit import (
     AUDIT_COLUMNS, as_audit_record, audit_date, conform, flatten, unique_id, upsert_latest,
 )
 from changeflow.operators.envelope import MESSAGE_KEY
-from changeflow.plans.common import changes
+from changeflow.plans.common import CHANGES_CTE_SQL, changes
 
 _AUDIT_INPUT = ["key", "op", "before", "after", "capture_ts_ms", "seq", "db", "tbl",
                 "file_no", "pos", "row"]
@@ -78,3 +78,37 @@ def audit_partition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 __all__ = ["audit_flatten", "audit_upsert", "audit_unique_ids", "audit_id_collisions",
            "audit_conform", "audit_partition_counts", "MESSAGE_KEY"]
+
+
+# DuckDB reference SQL for the queries above.
+_FLAT_SQL = CHANGES_CTE_SQL + """
+, flat AS (
+    SELECT topic, kpartition, koffset, rnk, file_no, pos, rw, db, tbl,
+           CASE WHEN key IS NULL THEN 'null' ELSE array_to_string(list_transform(json_keys(key::JSON),
+                lambda k: COALESCE(key::JSON ->> ('$."' || k || '"'), 'null')), ',') END
+             || '_' || CAST(capture_ms AS VARCHAR) AS id,
+           CASE op WHEN 'r' THEN 'READ' WHEN 'c' THEN 'CREATE' WHEN 'u' THEN 'UPDATE' ELSE 'DELETE' END AS op,
+           CASE WHEN len(string_split(topic, '.')) = 3 THEN string_split(topic, '.')[2] END AS database,
+           CASE WHEN len(string_split(topic, '.')) = 3 THEN string_split(topic, '.')[3] END AS tableName,
+           CASE WHEN before_j IS NOT NULL THEN '{' || array_to_string(list_transform(list_sort(json_keys(before_j)),
+                lambda k: k || '=' || COALESCE(before_j ->> ('$."' || k || '"'), 'null')), ', ') || '}' END AS before,
+           CASE WHEN after_j IS NOT NULL THEN '{' || array_to_string(list_transform(list_sort(json_keys(after_j)),
+                lambda k: k || '=' || COALESCE(after_j ->> ('$."' || k || '"'), 'null')), ', ') || '}' END AS after,
+           CAST(capture_ms AS VARCHAR) AS ts
+    FROM chg
+)
+"""
+
+FLAT_CHANGE_RECORDS_SQL = _FLAT_SQL + """
+SELECT id, op, database, tableName, before, after, ts, topic, kpartition, koffset FROM flat
+"""
+
+LATEST_AUDIT_RECORD_PER_ID_SQL = _FLAT_SQL + """
+, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY rnk DESC, file_no DESC, pos DESC, rw DESC,
+                                                         koffset DESC, kpartition DESC, topic DESC) AS rn
+    FROM flat
+)
+SELECT id, op, database AS db_name, before AS log_before, after AS log_after, tableName AS t_name, ts
+FROM ranked WHERE rn = 1
+"""

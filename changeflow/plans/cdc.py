@@ -11,7 +11,7 @@ from changeflow.operators.envelope import (
     KIND_CHANGE, KIND_SCHEMA, MESSAGE_KEY, capture_filter, change_identity, image_of_change,
 )
 from changeflow.operators.ordering import global_row_number
-from changeflow.plans.common import changes, parsed_records, utc
+from changeflow.plans.common import CHANGES_CTE_SQL, changes, parsed_records, utc
 from changeflow.sources.start import fixed_start_position
 
 PARSE_COLUMNS = ["topic", "kpartition", "koffset", "op", "db", "tbl", "file_no", "pos", "row",
@@ -237,3 +237,89 @@ def source_mirror(spark: SparkSession, base_dir: str, keep_deletes: bool = False
                         F.col("_l")["op"].alias("last_op"), F.col("_l")["file_no"].alias("file_no"),
                         F.col("_l")["pos"].alias("pos"))
     return out if keep_deletes else out.where(F.col("last_op") != "d")
+
+
+# DuckDB reference SQL for the queries above.
+
+CLASSIFIED_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT topic, kpartition, koffset, value FROM cdc_records)
+SELECT topic, kpartition, koffset,
+  CASE WHEN value IS NULL THEN 'tombstone'
+       WHEN NOT json_valid(value) OR json_type(value::JSON) <> 'OBJECT' THEN 'reject'
+       WHEN value::JSON ->> '$.op' IN ('r', 'c', 'u', 'd') THEN 'change'
+       WHEN (value::JSON ->> '$.op') IS NULL AND (value::JSON ->> '$.historyRecord') IS NOT NULL
+            THEN 'schema_change'
+       WHEN starts_with(topic, '__debezium-heartbeat') THEN 'heartbeat'
+       ELSE 'reject' END AS kind
+FROM m
+"""
+
+CAPTURED_CART_ORDER_CHANGES_SQL = CHANGES_CTE_SQL + r"""
+SELECT topic, kpartition, koffset, db, tbl, op FROM chg
+WHERE regexp_full_match(db, 'store') AND regexp_full_match(db || '.' || tbl, 'store\.(cart|order)_.*')
+"""
+
+CHANGES_AFTER_START_SQL = CHANGES_CTE_SQL + """
+SELECT topic, kpartition, koffset, op, file_no, pos FROM chg
+WHERE op IN ('c', 'u', 'd') AND (file_no > 12801 OR (file_no = 12801 AND pos > 0))
+"""
+
+DISTINCT_SOURCE_CHANGES_SQL = CHANGES_CTE_SQL.replace(
+    "SELECT DISTINCT topic, kpartition, koffset, ktime, key, value FROM cdc_records",
+    "SELECT topic, kpartition, koffset, ktime, key, value FROM cdc_records") + """
+, ident AS (
+    SELECT *, CASE WHEN op = 'r' THEN NULL ELSE file_no END AS f,
+              CASE WHEN op = 'r' THEN NULL ELSE pos END AS p,
+              CASE WHEN op = 'r' THEN NULL ELSE rw END AS q
+    FROM chg
+), grouped AS (
+    SELECT db, tbl, key, op, f, p, q, count(*) AS copies,
+           arg_min(struct_pack(topic := topic, kpartition := kpartition, koffset := koffset),
+                   struct_pack(t := ktime, o := koffset)) AS m
+    FROM ident GROUP BY ALL
+)
+SELECT m.topic AS topic, m.kpartition AS kpartition, m.koffset AS koffset, op, copies FROM grouped
+"""
+
+HOT_KEYS_SQL = DISTINCT_SOURCE_CHANGES_SQL.split("SELECT m.topic AS topic")[0] + """
+, counts AS (SELECT tbl, key, count(*) AS n FROM grouped GROUP BY tbl, key)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, tbl, key) AS INTEGER) AS rank, tbl, key, n
+FROM counts ORDER BY n DESC, tbl, key LIMIT 20
+"""
+
+CAPTURE_LAG_SQL = CHANGES_CTE_SQL + """
+SELECT tbl, date_trunc('hour', make_timestamp(source_ms * 1000)) AS hour, count(*) AS n,
+       CAST(quantile_disc(capture_ms - source_ms, 0.5) AS BIGINT) AS p50_ms,
+       CAST(quantile_disc(capture_ms - source_ms, 0.99) AS BIGINT) AS p99_ms,
+       max(capture_ms - source_ms) AS max_ms
+FROM chg WHERE op IN ('c', 'u', 'd') GROUP BY ALL
+"""
+
+IMAGE_COLUMN_STATS_SQL = CHANGES_CTE_SQL + """
+, imgs AS (
+    SELECT tbl, rnk, file_no, pos, rw, before_j AS img FROM chg WHERE before_j IS NOT NULL
+    UNION ALL
+    SELECT tbl, rnk, file_no, pos, rw, after_j AS img FROM chg WHERE after_j IS NOT NULL
+), cols AS (
+    SELECT tbl, k AS col, json_type(img -> ('$."' || k || '"')) = 'NULL' AS is_null, rnk, file_no, pos, rw
+    FROM imgs, UNNEST(json_keys(img)) AS t(k)
+)
+SELECT tbl, col, count(*) AS n_images, count(*) FILTER (WHERE is_null) AS n_null,
+       arg_min(file_no, (rnk, file_no, pos, rw)) AS first_file,
+       arg_min(pos, (rnk, file_no, pos, rw)) AS first_pos
+FROM cols GROUP BY tbl, col
+"""
+
+SOURCE_MIRROR_SQL = CHANGES_CTE_SQL.replace(
+    "SELECT DISTINCT topic, kpartition, koffset, ktime, key, value FROM cdc_records",
+    "SELECT topic, kpartition, koffset, ktime, key, value FROM cdc_records") + """
+, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY tbl, key ORDER BY rnk DESC, file_no DESC, pos DESC, rw DESC) AS rn
+    FROM chg
+)
+SELECT tbl, key,
+       map_from_entries(list_transform(json_keys(after_j),
+           lambda k: struct_pack(k := k, v := after_j ->> ('$."' || k || '"')))) AS image,
+       op AS last_op, file_no, pos
+FROM ranked WHERE rn = 1 AND op <> 'd'
+"""

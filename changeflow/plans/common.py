@@ -50,3 +50,29 @@ def versions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def position_columns() -> list:
     return [F.col("seq")]
+
+
+# DuckDB SQL: distinct landed messages whose value is a JSON object with op r, c, u or d,
+# with position fields; images stay JSON.  Shared by the reference SQL of the queries.
+CHANGES_CTE_SQL = """
+WITH msg AS (
+    SELECT DISTINCT topic, kpartition, koffset, ktime, key, value FROM cdc_records
+), obj AS (
+    SELECT *, value::JSON AS v FROM msg
+    WHERE value IS NOT NULL AND json_valid(value) AND json_type(value::JSON) = 'OBJECT'
+), chg AS (
+    SELECT topic, kpartition, koffset, ktime, key, v,
+           v ->> '$.op' AS op,
+           v ->> '$.source.db' AS db,
+           v ->> '$.source.table' AS tbl,
+           TRY_CAST(NULLIF(regexp_extract(v ->> '$.source.file', '([0-9]+)$', 1), '') AS BIGINT) AS file_no,
+           TRY_CAST(v ->> '$.source.pos' AS BIGINT) AS pos,
+           TRY_CAST(v ->> '$.source.row' AS INTEGER) AS rw,
+           CASE WHEN v ->> '$.op' = 'r' THEN 0 ELSE 1 END AS rnk,
+           TRY_CAST(v ->> '$.source.ts_ms' AS BIGINT) AS source_ms,
+           TRY_CAST(v ->> '$.ts_ms' AS BIGINT) AS capture_ms,
+           CASE WHEN json_type(v -> '$.before') = 'OBJECT' THEN v -> '$.before' END AS before_j,
+           CASE WHEN json_type(v -> '$.after') = 'OBJECT' THEN v -> '$.after' END AS after_j
+    FROM obj WHERE v ->> '$.op' IN ('r', 'c', 'u', 'd')
+)
+"""

@@ -52,3 +52,28 @@ def log_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
             .groupBy("file_path", "line").agg(F.min("line_no").alias("line_no"),
                                               F.count(F.lit(1)).alias("copies"))
             .select("file_path", "line_no", "copies"))
+
+
+# DuckDB reference SQL for the queries above.
+GROWING_FILE_READS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM log_listings), s AS (
+    SELECT *, max(mtime) OVER w AS stored, count(*) OVER w AS earlier FROM l
+    WINDOW w AS (PARTITION BY file_path ORDER BY scan_time, scan_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT scan_id, file_path, mtime, size_bytes, earlier = 0 AS first FROM s WHERE earlier = 0 OR mtime > stored
+"""
+
+FIRST_LISTING_LINES_SQL = """
+WITH f AS (
+    SELECT file_path, arg_min(scan_id, (scan_time, scan_id)) AS scan_id,
+           arg_min(size_bytes, (scan_time, scan_id)) AS size_bytes
+    FROM log_listings GROUP BY file_path
+)
+SELECT DISTINCT f.scan_id, l.file_path, l.line_no, l.line FROM log_lines l JOIN f USING (file_path)
+WHERE l.byte_offset < f.size_bytes
+"""
+
+REPEATED_LINES_SQL = """
+WITH l AS (SELECT DISTINCT file_path, line_no, line FROM log_lines WHERE line <> '')
+SELECT file_path, min(line_no) AS line_no, count(*) AS copies FROM l GROUP BY file_path, line
+"""

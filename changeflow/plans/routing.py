@@ -9,7 +9,7 @@ from changeflow.operators.envelope import MESSAGE_KEY
 from changeflow.operators.routing import route_live as live_join
 from changeflow.operators.routing import route_static as static_join
 from changeflow.operators.routing import target_name, unrouted, with_row_key
-from changeflow.plans.common import changes, start_rules, versions
+from changeflow.plans.common import CHANGES_CTE_SQL, changes, start_rules, versions
 
 
 def route_static(spark: SparkSession, base_dir: str, namespace: str | None = None) -> DataFrame:
@@ -59,3 +59,18 @@ def rule_version_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("source_table", "from_file", "from_pos", "sink_table",
                       F.coalesce("n_changes", F.lit(0)).cast("bigint").alias("n_changes"),
                       F.coalesce("n_keyless", F.lit(0)).cast("bigint").alias("n_keyless"))
+
+
+# DuckDB reference SQL for the queries above.
+STATIC_ROUTES_SQL = CHANGES_CTE_SQL + """
+SELECT c.topic, c.kpartition, c.koffset, r.source_table, r.sink_table AS target,
+       c.after_j ->> ('$."' || r.sink_row_key || '"') AS row_key
+FROM chg c JOIN dim_rules r ON c.tbl = r.source_table
+WHERE c.op IN ('r', 'c', 'u')
+"""
+
+UNROUTED_COUNTS_SQL = CHANGES_CTE_SQL + """
+SELECT tbl, op, count(*) AS n FROM chg
+WHERE tbl IS NULL OR tbl NOT IN (SELECT source_table FROM dim_rules)
+GROUP BY tbl, op
+"""

@@ -58,3 +58,34 @@ def tap_partitions(msgs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min("koffset").alias("min_koffset"),
         F.max("koffset").alias("max_koffset"),
         F.count(F.when(F.col("key").isNull(), F.lit(1))).alias("n_null_key"))
+
+
+# DuckDB reference SQL for the queries above.
+_WINDOW_ROWS_SQL = """
+WITH m AS (SELECT DISTINCT * FROM topic_messages WHERE topic = 'dws_cart_add_uu_window'),
+o AS (SELECT *, value::JSON AS v FROM m WHERE json_valid(value) AND json_type(value::JSON) = 'OBJECT'),
+t AS (
+    SELECT kpartition, koffset, ktime,
+           CAST(try_strptime(v ->> '$.stt', '%Y-%m-%d %H:%M:%S') AS TIMESTAMPTZ) AS stt,
+           CAST(try_strptime(v ->> '$.edt', '%Y-%m-%d %H:%M:%S') AS TIMESTAMPTZ) AS edt,
+           CAST(try_strptime(v ->> '$.cur_date', '%Y-%m-%d') AS DATE) AS cur_date,
+           CASE WHEN json_type(v -> '$.cart_add_uu_ct') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(v ->> '$.cart_add_uu_ct' AS BIGINT)
+                WHEN json_type(v -> '$.cart_add_uu_ct') = 'VARCHAR' AND regexp_full_match(v ->> '$.cart_add_uu_ct', '[0-9]+')
+                THEN TRY_CAST(v ->> '$.cart_add_uu_ct' AS BIGINT) END AS cart_add_uu_ct
+    FROM o
+)
+"""
+
+TYPED_WINDOW_ROWS_SQL = _WINDOW_ROWS_SQL + "SELECT kpartition, koffset, stt, edt, cur_date, cart_add_uu_ct FROM t"
+
+LATEST_WINDOW_ROW_PER_START_SQL = _WINDOW_ROWS_SQL + """
+SELECT stt, edt, cur_date, cart_add_uu_ct FROM (
+    SELECT *, row_number() OVER (PARTITION BY stt ORDER BY ktime DESC, kpartition DESC, koffset DESC) AS rn
+    FROM t WHERE stt IS NOT NULL) WHERE rn = 1
+"""
+
+PARTITION_PROFILE_SQL = """
+SELECT topic, kpartition, count(*) AS n, min(koffset) AS min_koffset, max(koffset) AS max_koffset,
+       count(*) FILTER (WHERE key IS NULL) AS n_null_key
+FROM topic_messages GROUP BY topic, kpartition
+"""

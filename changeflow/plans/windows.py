@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.plans.common import changes
+from changeflow.plans.common import CHANGES_CTE_SQL, changes
 
 WINDOW = "10 seconds"
 # Relative standard deviation of the HyperLogLog++ sketch behind the daily estimate.
@@ -45,3 +45,15 @@ def cart_add_uu_daily_approx(spark: SparkSession, base_dir: str, rsd: float = DA
         F.countDistinct(F.struct("db", "tbl", "key", "seq")).alias("n_adds"),
         F.count("user_id").alias("_users"))
     return per.where(F.col("_users") > 0).select("cur_date", "uu_estimate", "n_adds")
+
+
+# DuckDB reference SQL for the queries above.
+CART_ADD_USERS_PER_WINDOW_SQL = CHANGES_CTE_SQL + """
+, adds AS (
+    SELECT make_timestamp(source_ms * 1000) AS ts, after_j ->> '$.user_id' AS user_id FROM chg
+    WHERE op = 'c' AND tbl = 'cart_info'
+)
+SELECT time_bucket(INTERVAL 10 SECOND, ts) AS stt, time_bucket(INTERVAL 10 SECOND, ts) + INTERVAL 10 SECOND AS edt,
+       CAST(time_bucket(INTERVAL 10 SECOND, ts) AS DATE) AS cur_date, count(DISTINCT user_id) AS cart_add_uu_ct
+FROM adds WHERE user_id IS NOT NULL GROUP BY ALL
+"""
