@@ -29,6 +29,24 @@ def growing_file_reads(listings: DataFrame) -> DataFrame:
                        (F.col("_earlier") == 0).alias("first"))
 
 
+def growing_file_reads_from(listings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Growing-file reads of later scans, starting from stored per-file times.
+
+    ``stored`` has ``file_path, stored_mtime`` from earlier runs (a manifest); a
+    file is read when its time is later than both the stored time and every time
+    seen at earlier scans of ``listings``.
+    """
+    w = (Window.partitionBy("file_path").orderBy("scan_time", "scan_id")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    seen = (listings.dropDuplicates(["file_path", "scan_id"]).join(stored, "file_path", "left")
+            .withColumn("_prev", F.max("mtime").over(w))
+            .withColumn("_earlier", F.count(F.lit(1)).over(w)))
+    known = F.greatest(F.col("stored_mtime"), F.col("_prev"))
+    first = F.col("stored_mtime").isNull() & (F.col("_earlier") == 0)
+    read = seen.where(first | (F.col("mtime") > known))
+    return read.select("scan_id", "scan_time", "file_path", "mtime", "size_bytes", first.alias("first"))
+
+
 def first_listings(listings: DataFrame) -> DataFrame:
     """The earliest listing of each file (ties by lowest scan id)."""
     return listings.groupBy("file_path").agg(
