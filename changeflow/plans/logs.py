@@ -77,3 +77,6 @@ REPEATED_LINES_SQL = """
 WITH l AS (SELECT DISTINCT file_path, line_no, line FROM log_lines WHERE line <> '')
 SELECT file_path, min(line_no) AS line_no, count(*) AS copies FROM l GROUP BY file_path, line
 """
+
+FIRST_LISTING_LINES_ONCE_SQL = """
+SELECT file_path, line_no, line FROM (""" + FIRST_LISTING_LINES_SQL + ")"
