@@ -89,6 +89,7 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
     out = parsed.select(
         *records.columns,
         kind_of(F.col("value"), e, F.col("topic")).alias("kind"),
+        (e.isNotNull() & e[CORRUPT].isNull()).alias("is_object"),
         F.when(e["op"].isin(*CHANGE_OPS), e["op"]).alias("op"),
         src["db"].alias("db"),
         src["table"].alias("tbl"),
@@ -121,8 +122,12 @@ def distinct_messages(df: DataFrame, key: list[str] | None = None) -> DataFrame:
 
 
 def row_changes(parsed: DataFrame, ops: tuple[str, ...] = CHANGE_OPS) -> DataFrame:
-    """Parsed messages that are row changes with one of the given operations."""
-    return parsed.where((F.col("kind") == KIND_CHANGE) & F.col("op").isin(*ops))
+    """Parsed messages that are row changes with one of the given operations.
+
+    Tests the parsed object and its op directly (the same rule as ``kind ==
+    'change'``) so that the scan does not need the topic column.
+    """
+    return parsed.where(F.col("is_object") & F.col("op").isin(*ops))
 
 
 def image_of_change() -> Column:

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rule tables and rule versions stay far below this; above it the join shuffles instead.
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 20_000
 
 
 def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
+    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the
-    side turns out to be large; a large side is returned unmarked and the join
-    falls back to a shuffle (or to AQE's runtime choice).
+    At most ``max_rows + 1`` rows are fetched.  When the side is small enough the
+    fetched rows become a local relation, so the plan that produced them (for
+    example the folding of a rule feed) runs once and the broadcast carries
+    exactly what was checked.  A larger side is returned unchanged and the join
+    shuffles (or AQE chooses at run time).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))

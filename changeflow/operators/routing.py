@@ -33,13 +33,14 @@ def route_static(changes: DataFrame, rules: DataFrame, how: str = "inner") -> Da
     r = rules.select(
         F.col("source_table"), F.col("sink_table"), F.col("sink_columns"),
         family_or_default(F.col("sink_family")).alias("family"), F.col("sink_row_key"))
-    return changes.join(small_side(r), changes["tbl"] == r["source_table"], how)
+    small = small_side(r)
+    return changes.join(small, changes["tbl"] == small["source_table"], how)
 
 
 def unrouted(changes: DataFrame, rules: DataFrame) -> DataFrame:
     """Changes whose table has no start-up rule."""
-    r = rules.select("source_table")
-    return changes.join(small_side(r), changes["tbl"] == r["source_table"], "left_anti")
+    small = small_side(rules.select("source_table"))
+    return changes.join(small, changes["tbl"] == small["source_table"], "left_anti")
 
 
 def route_live(changes: DataFrame, versions: DataFrame, how: str = "left") -> DataFrame:
@@ -54,9 +55,10 @@ def route_live(changes: DataFrame, versions: DataFrame, how: str = "left") -> Da
         F.col("source_table"), F.col("sink_table"), F.col("sink_columns"),
         family_or_default(F.col("sink_family")).alias("family"), F.col("sink_row_key"),
         F.col("from_file"), F.col("from_pos"), F.col("from_at"), F.col("to_at"))
+    v = small_side(v)
     cond = ((changes["tbl"] == v["source_table"]) & (v["from_at"] < changes["seq"]) &
             (v["to_at"].isNull() | (v["to_at"] >= changes["seq"])))
-    return changes.join(small_side(v), cond, how)
+    return changes.join(v, cond, how)
 
 
 def with_row_key(routed: DataFrame, image: Column | None = None) -> DataFrame:
