@@ -11,6 +11,7 @@ from changeflow.operators.envelope import (
     KIND_CHANGE, KIND_SCHEMA, MESSAGE_KEY, capture_filter, change_identity, image_of_change,
 )
 from changeflow.operators.ordering import global_row_number
+from changeflow.operators.scans import running_max_before
 from changeflow.plans.common import CHANGES_CTE_SQL, changes, parsed_records, utc
 from changeflow.sources.start import fixed_start_position
 
@@ -105,22 +106,27 @@ def cdc_hot_keys(spark: SparkSession, base_dir: str, top: int = 20) -> DataFrame
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "tbl", "key", "n")
 
 
-def cdc_out_of_order(spark: SparkSession, base_dir: str) -> DataFrame:
+# Offsets are unique per topic partition, so a chunk of this many offset values
+# holds at most this many messages, whatever the partition's size.
+OFFSET_CHUNK = 1 << 20
+
+
+def cdc_out_of_order(spark: SparkSession, base_dir: str, chunk_width: int = OFFSET_CHUNK) -> DataFrame:
     """Changes delivered after a higher-positioned change of the same topic partition.
 
-    Per partition in offset order, the running maximum of earlier positions flags
-    late messages; ``behind_ms`` is how far the source time of the earlier,
+    In offset order, the running maximum of earlier positions flags late
+    messages; ``behind_ms`` is how far the source time of the earlier,
     higher-positioned messages runs ahead (0 if not).  The running maximum of
-    earlier source times stands in for the maximum over just the higher-positioned
-    ones, which is the same when source time follows binlog order.
+    earlier source times stands in for the maximum over just the
+    higher-positioned ones, which is the same when source time follows binlog
+    order.  The running maxima are computed as a chunked prefix scan over offset
+    ranges, so no task holds a whole broker partition.
     """
     ch = changes(spark, base_dir, ops=("c", "u", "d"), columns=["seq", "source_ts_ms"])
-    w = (Window.partitionBy("topic", "kpartition").orderBy("koffset")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    flagged = (ch.withColumn("_max_seq", F.max("seq").over(w))
-               .withColumn("_max_ts", F.max("source_ts_ms").over(w)))
-    late = flagged.where(F.col("_max_seq") > F.col("seq"))
-    behind = F.greatest(F.col("_max_ts") - F.col("source_ts_ms"), F.lit(0)).cast("bigint")
+    chunk = F.floor(F.col("koffset") / F.lit(chunk_width))
+    flagged = running_max_before(ch, ["topic", "kpartition"], "koffset", chunk, ["seq", "source_ts_ms"])
+    late = flagged.where(F.col("_before_seq") > F.col("seq"))
+    behind = F.greatest(F.col("_before_source_ts_ms") - F.col("source_ts_ms"), F.lit(0)).cast("bigint")
     return late.select(*MESSAGE_KEY, behind.alias("behind_ms"))
 
 
