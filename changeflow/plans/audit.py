@@ -11,6 +11,8 @@ from changeflow.operators.audit import (
 )
 from changeflow.operators.envelope import MESSAGE_KEY
 from changeflow.plans.common import CHANGES_CTE_SQL, changes
+from changeflow.session import fresh_dir
+from changeflow.sinks.tables import read_table_at, write_table
 
 _AUDIT_INPUT = ["key", "op", "before", "after", "capture_ts_ms", "seq", "db", "tbl",
                 "file_no", "pos", "row"]
@@ -30,8 +32,21 @@ def audit_records(spark: SparkSession, base_dir: str, distinct: bool = False) ->
     return as_audit_record(flatten(changes(spark, base_dir, columns=_AUDIT_INPUT, distinct=distinct)))
 
 
-def audit_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Audit table after insert-or-update by change id."""
+def audit_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Audit table after insert-or-update by change id.
+
+    The records are merged by id into the audit table under ``out_dir``
+    (partitioned by the UTC date of ``ts``); the result is the table as read back.
+    """
+    from changeflow.streaming.audit import audit_store, merge_audit
+
+    store = audit_store(spark, out_dir or fresh_dir(spark, "audit-upsert"))
+    store.write_batch(merge_audit(audit_records(spark, base_dir)), 0)
+    return store.read().select(*AUDIT_COLUMNS)
+
+
+def audit_upserted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The audit upsert computed without writing (latest record per id)."""
     return upsert_latest(audit_records(spark, base_dir)).select(*AUDIT_COLUMNS)
 
 
@@ -65,12 +80,19 @@ DEFAULT_TARGET = T.StructType([
 
 def audit_conform(spark: SparkSession, base_dir: str, target: T.StructType = DEFAULT_TARGET) -> DataFrame:
     """Audit rows bound by position to a target table with other names and types."""
-    return conform(audit_upsert(spark, base_dir), target)
+    return conform(audit_upserted(spark, base_dir), target)
+
 
+def audit_partition_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows and deletes per UTC date and table of the audit table.
 
-def audit_partition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows and deletes per UTC date and table of the audit table."""
-    a = audit_upsert(spark, base_dir).withColumn("dt", audit_date(F.col("ts")))
+    The audit rows are written with one folder per ``dt`` (partitions created as
+    needed) and the report is computed from the written table.
+    """
+    path = f"{out_dir or fresh_dir(spark, 'audit-partitions')}/audit"
+    rows = audit_upserted(spark, base_dir).withColumn("dt", audit_date(F.col("ts")))
+    write_table(rows, path, partition_by=["dt"])
+    a = read_table_at(spark, path)
     return a.groupBy("dt", "t_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("op") == "DELETE", F.lit(1))).alias("n_deletes"))

@@ -12,7 +12,10 @@ from changeflow.operators.envelope import (
 )
 from changeflow.operators.ordering import global_row_number
 from changeflow.operators.scans import running_max_before
+from changeflow.operators.envelope import KIND_REJECT
 from changeflow.plans.common import CHANGES_CTE_SQL, changes, parsed_records, utc
+from changeflow.session import fresh_dir, stable_dir
+from changeflow.sinks.tables import read_table_at, write_table
 from changeflow.sources.start import fixed_start_position
 
 PARSE_COLUMNS = ["topic", "kpartition", "koffset", "op", "db", "tbl", "file_no", "pos", "row",
@@ -24,10 +27,24 @@ def cdc_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes(spark, base_dir, columns=PARSE_COLUMNS).select(*PARSE_COLUMNS)
 
 
-def cdc_classify(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct message with its kind: change, tombstone, schema_change, heartbeat or reject."""
-    p = parsed_records(spark, base_dir).select(*MESSAGE_KEY, "kind")
-    return p.dropDuplicates(MESSAGE_KEY)
+def cdc_classify(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every distinct message with its kind: change, tombstone, schema_change, heartbeat or reject.
+
+    The classified messages are written once, partitioned by kind, under
+    ``out_dir``: ``kind=reject`` is the quarantine table (with the raw value)
+    and ``kind=schema_change`` the schema-change table (with the DDL).
+    """
+    out = out_dir or fresh_dir(spark, "cdc-classify")
+    p = parsed_records(spark, base_dir)
+    classified = p.select(
+        *MESSAGE_KEY, "kind", "ktime", "key",
+        F.when(F.col("kind") == KIND_REJECT, F.col("value")).alias("value"),
+        F.when(F.col("kind") == KIND_SCHEMA, F.col("history_record")).alias("history_record"),
+        F.when(F.col("kind") == KIND_SCHEMA, F.get_json_object("history_record", "$.ddl")).alias("ddl"),
+        *[F.when(F.col("kind") == KIND_SCHEMA, F.col(c)).alias(c) for c in ("db", "tbl", "file_no", "pos")],
+    ).dropDuplicates(MESSAGE_KEY)
+    write_table(classified, f"{out}/classified", partition_by=["kind"])
+    return read_table_at(spark, f"{out}/classified").select(*MESSAGE_KEY, "kind")
 
 
 DEFAULT_DATABASES = ["store"]
@@ -65,10 +82,12 @@ def cdc_tail_only(spark: SparkSession, base_dir: str, start: tuple[int, int] = (
                   state_dir: str | None = None) -> DataFrame:
     """Latest start mode: changes after a start position fixed on the first run.
 
-    With ``state_dir`` the start position is stored there on the first run and
-    read back on every later run, so a restart never moves it.
+    The start position is stored under ``state_dir`` (by default a folder of the
+    checkpoint root named after the source) on the first run and read back on
+    every later run, so a restart never moves it.
     """
-    file_no, pos = fixed_start_position(spark, state_dir, start) if state_dir else start
+    state = state_dir or stable_dir(spark, "cdc-tail-only", base_dir)
+    file_no, pos = fixed_start_position(spark, state, start)
     ch = changes(spark, base_dir, ops=("c", "u", "d"), columns=["op", "file_no", "pos"])
     after = F.struct("file_no", "pos") > F.struct(F.lit(file_no).cast("bigint"), F.lit(pos).cast("bigint"))
     return ch.where(after).select(*MESSAGE_KEY, "op", "file_no", "pos")
@@ -229,20 +248,21 @@ def cart_changes_typed(spark: SparkSession, base_dir: str, scale: int = 2) -> Da
         g("sku_name").alias("sku_name"))
 
 
-def source_mirror(spark: SparkSession, base_dir: str, keep_deletes: bool = False) -> DataFrame:
+def source_mirror(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current row per source table and key, deletes applied.
 
-    With ``keep_deletes`` the delete markers stay (with their position) so that a
-    later merge cannot let an older change revive a deleted row.
+    The feed is merged as one batch into the mirror store (one folder per source
+    table); the store keeps delete markers with their position, so a later
+    batch holding an older change of a deleted row cannot revive it.
     """
+    from changeflow.operators.mirror import latest_per_key, mirror_store
+
+    store = mirror_store(spark, out_dir or fresh_dir(spark, "source-mirror"))
     ch = changes(spark, base_dir, columns=["tbl", "key", "op", "after", "seq", "file_no", "pos"],
                  distinct=False)
-    latest = ch.groupBy("tbl", "key").agg(
-        F.max_by(F.struct("op", "after", "file_no", "pos", "seq"), "seq").alias("_l"))
-    out = latest.select("tbl", "key", F.col("_l")["after"].alias("image"),
-                        F.col("_l")["op"].alias("last_op"), F.col("_l")["file_no"].alias("file_no"),
-                        F.col("_l")["pos"].alias("pos"))
-    return out if keep_deletes else out.where(F.col("last_op") != "d")
+    store.write_batch(latest_per_key(ch), 0)
+    return store.read().where(F.col("last_op") != "d").select(
+        "tbl", "key", "image", "last_op", "file_no", "pos")
 
 
 # DuckDB reference SQL for the queries above.

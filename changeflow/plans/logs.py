@@ -5,14 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.operators.logs import first_listings, growing_file_reads, lines_present, parse_log_lines
+from changeflow.operators.logs import (
+    first_listings, growing_file_reads, growing_file_reads_from, lines_present, parse_log_lines,
+)
+from changeflow.session import fresh_dir
+from changeflow.sinks.manifest import FileManifest
+from changeflow.sinks.tables import read_table_at, write_table
 from changeflow.sources.tables import read_table
 
 
-def log_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Files each scan reads in growing-file mode, with what the scan saw."""
-    reads = growing_file_reads(read_table(spark, base_dir, "log_listings"))
-    return reads.select("scan_id", "file_path", "mtime", "size_bytes", "first")
+def log_incremental(spark: SparkSession, base_dir: str, manifest_dir: str | None = None) -> DataFrame:
+    """Files each scan reads in growing-file mode, with what the scan saw.
+
+    Stored per-file times live in a versioned manifest under ``manifest_dir``:
+    only scans after the manifest's last scan are decided, starting from its
+    stored times, and the manifest advances after the reads are recorded.
+    """
+    root = manifest_dir or fresh_dir(spark, "log-incremental")
+    manifest = FileManifest(spark, f"{root}/manifest")
+    state, last_scan = manifest.current()
+    listings = read_table(spark, base_dir, "log_listings")
+    pending = listings if last_scan is None else listings.where(
+        F.struct("scan_time", "scan_id") > F.struct(F.lit(last_scan[0]), F.lit(last_scan[1])))
+    reads = growing_file_reads_from(pending, state).select("scan_id", "file_path", "mtime", "size_bytes", "first")
+    path = f"{root}/reads/v{manifest.next_unit()}"
+    write_table(reads, path)
+    manifest.advance(pending)
+    return read_table_at(spark, path)
 
 
 def log_ship_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,12 +50,21 @@ def log_rotated(spark: SparkSession, base_dir: str) -> DataFrame:
     return got.select("scan_id", "file_path", "line_no", "line")
 
 
-def log_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Readable app log lines as typed events."""
+EVENT_COLUMNS = ["file_path", "line_no", "event_ts", "device_id", "app_ver", "uid", "ev", "page_id",
+                 "n_items", "delay_ms"]
+
+
+def log_parse(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Readable app log lines as typed events; unreadable lines go to a rejects table.
+
+    Lines are parsed once and written partitioned by ``ok``: ``ok=true`` holds
+    the events, ``ok=false`` the rejects with file, line number and raw text.
+    """
+    out = out_dir or fresh_dir(spark, "log-parse")
     lines = read_table(spark, base_dir, "log_lines").dropDuplicates(["file_path", "line_no"])
-    p = parse_log_lines(lines)
-    return p.where("ok").select("file_path", "line_no", "event_ts", "device_id", "app_ver", "uid",
-                                "ev", "page_id", "n_items", "delay_ms")
+    p = parse_log_lines(lines).withColumn("line", F.when(~F.col("ok"), F.col("line")))
+    write_table(p.drop("written_at"), f"{out}/parsed", partition_by=["ok"])
+    return read_table_at(spark, f"{out}/parsed").where(F.col("ok") == "true").select(*EVENT_COLUMNS)
 
 
 def log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from changeflow.operators.routing import route_live as live_join
 from changeflow.operators.routing import route_static as static_join
 from changeflow.operators.routing import target_name, unrouted, with_row_key
 from changeflow.plans.common import CHANGES_CTE_SQL, changes, start_rules, versions
+from changeflow.session import fresh_dir
+from changeflow.sinks.tables import read_table_at, write_table
 
 
 def route_static(spark: SparkSession, base_dir: str, namespace: str | None = None) -> DataFrame:
@@ -37,12 +39,19 @@ def route_live(spark: SparkSession, base_dir: str) -> DataFrame:
     return _live(spark, base_dir).select(*MESSAGE_KEY, "tbl", "op", "sink_table")
 
 
-def row_key_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Routed r/c/u changes whose image lacks the rule's row-key column or holds null there."""
+def row_key_rejects(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Routed r/c/u changes whose image lacks the rule's row-key column or holds null there.
+
+    They are written to the quarantine table ``out_dir/row_key_rejects`` (with
+    their image) instead of failing the job; the result is read back from it.
+    """
+    out = out_dir or fresh_dir(spark, "row-key-rejects")
     routed = with_row_key(_live(spark, base_dir).where(
         F.col("sink_table").isNotNull() & F.col("op").isin("r", "c", "u")))
-    return routed.where(F.col("key_status") != "ok").select(
-        *MESSAGE_KEY, "sink_table", "sink_row_key", F.col("key_status").alias("reason"))
+    rejects = routed.where(F.col("key_status") != "ok").select(
+        *MESSAGE_KEY, "sink_table", "sink_row_key", F.col("key_status").alias("reason"), "after")
+    write_table(rejects, f"{out}/row_key_rejects")
+    return read_table_at(spark, f"{out}/row_key_rejects").drop("after")
 
 
 def rule_version_usage(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,15 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changeflow.operators.envelope import MESSAGE_KEY
 from changeflow.operators.topics import parse_window_rows, start_condition
 from changeflow.plans.common import utc
+from changeflow.session import fresh_dir
+from changeflow.sinks.batch_store import BatchStore
 from changeflow.sources.tables import read_table
 
 WINDOW_TOPIC = "dws_cart_add_uu_window"
 TOPIC_COLUMNS = ["topic", "kpartition", "koffset", "ktime", "key", "value"]
 WINDOW_COLUMNS = ["stt", "edt", "cur_date", "cart_add_uu_ct"]
+UPSERT_SCHEMA = T.StructType([
+    T.StructField("stt", T.TimestampType()), T.StructField("edt", T.TimestampType()),
+    T.StructField("cur_date", T.DateType()), T.StructField("cart_add_uu_ct", T.LongType()),
+    T.StructField("ktime", T.TimestampType()), T.StructField("kpartition", T.IntegerType()),
+    T.StructField("koffset", T.LongType())])
 
 
 def topic_scan(spark: SparkSession, base_dir: str, topic: str = WINDOW_TOPIC,
@@ -29,9 +37,20 @@ def window_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_window_rows(msgs)
 
 
-def jsonl_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed rows of the window topic that the append-only table receives."""
-    return window_rows(spark, base_dir).where("ok").select("kpartition", "koffset", *WINDOW_COLUMNS)
+def jsonl_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed rows of the window topic appended to the target table, bad lines set aside.
+
+    The load is one append unit of the target store (a rerun of the unit
+    replaces it); messages that are not JSON objects go to the rejects table.
+    Returns the target table as read back.
+    """
+    from changeflow.streaming.topics import read_target, reject_store, target_store
+
+    out = out_dir or fresh_dir(spark, "jsonl-load")
+    rows = window_rows(spark, base_dir)
+    target_store(spark, out).write_batch(rows.where("ok"), 0)
+    reject_store(spark, out).write_batch(rows.where(~F.col("ok")), 0)
+    return read_target(spark, out).select("kpartition", "koffset", *WINDOW_COLUMNS)
 
 
 def jsonl_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,12 +58,26 @@ def jsonl_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return window_rows(spark, base_dir).where(~F.col("ok")).select(*MESSAGE_KEY, "value")
 
 
-def window_table_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The window table keyed by window start: the latest message per stt wins."""
-    rows = window_rows(spark, base_dir).where(F.col("ok") & F.col("stt").isNotNull())
+def latest_window_rows(rows: DataFrame) -> DataFrame:
+    """Latest row per window start by (ktime, kpartition, koffset), the upsert key order."""
     latest = rows.groupBy("stt").agg(
-        F.max_by(F.struct(*WINDOW_COLUMNS), F.struct("ktime", "kpartition", "koffset")).alias("_r"))
-    return latest.select(*[F.col("_r")[c].alias(c) for c in WINDOW_COLUMNS])
+        F.max_by(F.struct(*WINDOW_COLUMNS, "ktime", "kpartition", "koffset"),
+                 F.struct("ktime", "kpartition", "koffset")).alias("_r"))
+    return latest.select(*[F.col("_r")[c].alias(c) for c in WINDOW_COLUMNS + ["ktime", "kpartition", "koffset"]])
+
+
+def window_table_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The window table keyed by window start: repeated messages replace rather than duplicate.
+
+    Rows are upserted into a store keyed by ``stt``; each load is a batch and
+    readers keep the latest row per ``stt``, so loading the same messages again
+    changes nothing.
+    """
+    out = out_dir or fresh_dir(spark, "window-table")
+    store = BatchStore(spark, out, UPSERT_SCHEMA, latest_window_rows)
+    rows = window_rows(spark, base_dir).where(F.col("ok") & F.col("stt").isNotNull())
+    store.write_batch(latest_window_rows(rows), 0)
+    return store.read().select(*WINDOW_COLUMNS)
 
 
 def topic_tap(spark: SparkSession, base_dir: str) -> DataFrame:

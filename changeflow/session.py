@@ -66,3 +66,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(os.path.dirname(path), exist_ok=True)
     return path
+
+
+def stable_dir(spark: SparkSession, name: str, source: str) -> str:
+    """A folder under the checkpoint root that is the same for every run over ``source``."""
+    import hashlib
+
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+    root = checkpoint_root(spark)
+    base = root.rsplit("/", 1)[0] if spark.sparkContext.getCheckpointDir() else root
+    return f"{base}/state/{name}-{digest}"
