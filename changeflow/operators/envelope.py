@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.images import TEXT_MAP
+from changeflow.functions.parsing import with_parsed
 from changeflow.functions.position import file_number, position
 
 CORRUPT = "_corrupt_value"
@@ -74,16 +75,25 @@ def kind_of(value: Column, env: Column, topic: Column) -> Column:
             .otherwise(F.lit(KIND_REJECT)))
 
 
-def parse_envelopes(records: DataFrame) -> DataFrame:
+IMAGES = ("before", "after")
+
+
+def envelope_schema(images: tuple[str, ...] = IMAGES) -> T.StructType:
+    """The envelope schema with only the wanted images (parsing an image is the main cost)."""
+    return T.StructType([f for f in ENVELOPE.fields if f.name not in IMAGES or f.name in images])
+
+
+def parse_envelopes(records: DataFrame, images: tuple[str, ...] = IMAGES) -> DataFrame:
     """Add typed envelope columns to landed messages.
 
-    Adds ``kind, op, db, tbl, file_no, pos, row, snapshot, source_ts_ms,
-    capture_ts_ms, source_ts, capture_ts, before, after, history_record, seq``.
-    ``seq`` is the sortable commit position (see :mod:`changeflow.functions.position`).
-    All columns are derived from one ``from_json`` call.
+    Adds ``kind, is_object, op, db, tbl, file_no, pos, row, snapshot,
+    source_ts_ms, capture_ts_ms, source_ts, capture_ts, before, after,
+    history_record, seq``.  ``seq`` is the sortable commit position (see
+    :mod:`changeflow.functions.position`).  All columns come from one
+    ``from_json`` call per row; images not listed in ``images`` are not parsed
+    and are NULL.
     """
-    env = parse_envelope_value(F.col("value"))
-    parsed = records.withColumn("_env", env)
+    parsed = with_parsed(records, parse_envelope_value(F.col("value"), envelope_schema(images)), "_env")
     e = F.col("_env")
     src = e["source"]
     out = parsed.select(
@@ -99,8 +109,7 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
         src["snapshot"].alias("snapshot"),
         src["ts_ms"].try_cast("bigint").alias("source_ts_ms"),
         e["ts_ms"].try_cast("bigint").alias("capture_ts_ms"),
-        e["before"].alias("before"),
-        e["after"].alias("after"),
+        *[(e[i] if i in images else F.lit(None).cast(TEXT_MAP)).alias(i) for i in IMAGES],
         e["historyRecord"].alias("history_record"),
     )
     return (out

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.functions.parsing import with_parsed
+
 SECONDS_BELOW = 100_000_000_000
 
 
@@ -79,8 +81,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     milliseconds.  Lines are parsed to Variant once, which keeps the JSON type of
     each field so that ``"5"`` and ``5`` are told apart.
     """
-    v = F.try_parse_json(F.col("line"))
-    p = lines.withColumn("_v", v)
+    p = with_parsed(lines, F.try_parse_json(F.col("line")), "_v")
     pv = F.col("_v")
     ok = F.coalesce((variant_type(pv, "$.ev") == "STRING") & (variant_type(pv, "$.ts") == "BIGINT"),
                     F.lit(False))

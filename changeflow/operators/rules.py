@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeflow.functions.parsing import with_parsed
 from changeflow.functions.position import file_number, op_rank
 
 RULE_FIELDS = ["source_table", "sink_table", "sink_columns", "sink_family", "sink_row_key", "sink_extend"]
@@ -102,7 +103,7 @@ def parse_rule_feed(lines: DataFrame) -> DataFrame:
     """
     env = F.from_json(F.col("value"), RULE_ENVELOPE,
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    p = lines.withColumn("_e", env)
+    p = with_parsed(lines, env, "_e")
     e = F.col("_e")
     is_object = e.isNotNull() & e[_CORRUPT].isNull()
     is_change = is_object & e["op"].isin("r", "c", "u", "d")

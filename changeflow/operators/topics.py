@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.parsing import with_parsed
 from changeflow.operators.logs import is_json_object, variant_type
 
 
@@ -53,8 +54,7 @@ def parse_window_rows(messages: DataFrame) -> DataFrame:
     ``cart_add_uu_ct`` a count; a field that is missing, null or does not convert
     is NULL and extra fields are ignored.
     """
-    v = F.try_parse_json(F.col("value"))
-    p = messages.withColumn("_v", v)
+    p = with_parsed(messages, F.try_parse_json(F.col("value")), "_v")
     pv = F.col("_v")
 
     def text(path):

@@ -35,7 +35,7 @@ def cdc_classify(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     and ``kind=schema_change`` the schema-change table (with the DDL).
     """
     out = out_dir or fresh_dir(spark, "cdc-classify")
-    p = parsed_records(spark, base_dir)
+    p = parsed_records(spark, base_dir, images=())
     classified = p.select(
         *MESSAGE_KEY, "kind", "ktime", "key",
         F.when(F.col("kind") == KIND_REJECT, F.col("value")).alias("value"),
@@ -164,7 +164,7 @@ def cdc_capture_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cdc_schema_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Schema-change records with the DDL they carry."""
-    p = parsed_records(spark, base_dir).where(F.col("kind") == KIND_SCHEMA).select(
+    p = parsed_records(spark, base_dir, images=()).where(F.col("kind") == KIND_SCHEMA).select(
         *MESSAGE_KEY, "db", "tbl", "file_no", "pos", "source_ts",
         F.get_json_object("history_record", "$.ddl").alias("ddl"))
     return p.dropDuplicates(MESSAGE_KEY)
@@ -172,7 +172,7 @@ def cdc_schema_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cdc_tap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages per topic, kind, table and op, copies included, with first and last broker time."""
-    p = parsed_records(spark, base_dir)
+    p = parsed_records(spark, base_dir, images=())
     tbl = F.when(F.col("kind").isin(KIND_CHANGE, KIND_SCHEMA), F.col("tbl"))
     op = F.when(F.col("kind") == KIND_CHANGE, F.col("op"))
     return tap_counts(p.select("topic", "kind", tbl.alias("tbl"), op.alias("op"), "ktime"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.operators.envelope import CHANGE_OPS, MESSAGE_KEY, parse_envelopes, row_changes
+from changeflow.operators.envelope import CHANGE_OPS, IMAGES, MESSAGE_KEY, parse_envelopes, row_changes
 from changeflow.operators.rules import parse_rule_feed, rule_actions, rule_changes, rule_versions
 from changeflow.sources.tables import read_rules, read_table
 
@@ -15,18 +15,20 @@ def utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def parsed_records(spark: SparkSession, base_dir: str) -> DataFrame:
+def parsed_records(spark: SparkSession, base_dir: str, images: tuple[str, ...] = IMAGES) -> DataFrame:
     utc(spark)
-    return parse_envelopes(read_table(spark, base_dir, "cdc_records"))
+    return parse_envelopes(read_table(spark, base_dir, "cdc_records"), images)
 
 
 def changes(spark: SparkSession, base_dir: str, ops: tuple[str, ...] = CHANGE_OPS,
             columns: list[str] | None = None, distinct: bool = True) -> DataFrame:
     """Row changes with the given ops; with ``distinct``, one row per message id.
 
-    ``columns`` limits what is carried through the de-duplicating shuffle.
+    ``columns`` limits what is carried through the de-duplicating shuffle and
+    which images are parsed at all.
     """
-    df = row_changes(parsed_records(spark, base_dir), ops)
+    images = IMAGES if columns is None else tuple(i for i in IMAGES if i in columns)
+    df = row_changes(parsed_records(spark, base_dir, images), ops)
     if columns is not None:
         keep = list(dict.fromkeys(MESSAGE_KEY + columns))
         df = df.select(*keep)

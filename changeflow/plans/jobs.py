@@ -39,7 +39,7 @@ def run_dim_sync(spark: SparkSession, base_dir: str, out_root: str, database: st
     """
     utc(spark)
     parsed_path = f"{out_root}/parsed"
-    parse_envelopes(read_table(spark, base_dir, "cdc_records")).drop("value").write.mode(
+    parse_envelopes(read_table(spark, base_dir, "cdc_records"), ("after",)).drop("value").write.mode(
         "overwrite").parquet(parsed_path)
     raw = read_table(spark, base_dir, "cdc_records")
     parsed = spark.read.parquet(parsed_path)

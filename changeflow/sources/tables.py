@@ -71,9 +71,27 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+# Tables whose rows carry JSON text that later steps parse.
+PARSED_TABLES = {"cdc_records", "log_lines", "topic_messages", "rule_events"}
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer splits than cores.
+
+    A small landed table may be one Parquet row group, which Spark reads in one
+    task, so JSON parsing would run on one core.  Large inputs already have more
+    splits than cores and are returned unchanged: no extra shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read one landed table from ``base_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spread_scan(df) if spread and name in PARSED_TABLES else df
 
 
 def read_rules(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def pinned_rules(rules: DataFrame) -> DataFrame:
 
 def batch_cells(batch: DataFrame, rules: DataFrame) -> DataFrame:
     """Reduced cells of one micro-batch of landed messages."""
-    ch = row_changes(parse_envelopes(batch), ("r", "c", "u")).select("tbl", "op", "after", "seq")
+    ch = row_changes(parse_envelopes(batch, ("after",)), ("r", "c", "u")).select("tbl", "op", "after", "seq")
     routed = with_row_key(route_static(ch, rules))
     return latest_cells(cell_writes(routed))
 
