@@ -349,3 +349,14 @@ SELECT tbl, key,
        op AS last_op, file_no, pos
 FROM ranked WHERE rn = 1 AND op <> 'd'
 """
+
+
+def snapshot_envelopes_of_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``part`` table wrapped as snapshot change messages and parsed back as envelopes:
+    one row per part with its image, the start of an initial-mode feed for that table."""
+    from changeflow.operators.envelope import parse_envelopes
+    from changeflow.sources.snapshot import snapshot_envelopes
+
+    parts = spark.read.parquet(f"{base_dir.rstrip('/')}/part.parquet")
+    msgs = snapshot_envelopes(parts, "retail01", "store", "part", ["p_partkey"])
+    return parse_envelopes(msgs).select("key", "op", "db", "tbl", "file_no", "pos", "after")
