@@ -153,3 +153,13 @@ def log_ship_job(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.col("headers")["file_path"].alias("file_path"),
                        F.col("headers")["line_no"].cast("bigint").alias("line_no"),
                        F.col("value"))
+
+
+def topic_tap_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile of the topic table read as a stream (final result over all of it)."""
+    from changeflow.streaming.topics import run_topic_tap
+
+    utc(spark)
+    root = fresh_dir(spark, "topic-tap")
+    run_topic_tap(table_stream(spark, base_dir, "topic_messages"), f"{root}/result", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/result")

@@ -55,3 +55,18 @@ def run_topic_load(stream: DataFrame, root: str, checkpoint: str, topic: str = W
 
 def read_target(spark: SparkSession, root: str) -> DataFrame:
     return target_store(spark, root).read()
+
+
+def run_topic_tap(stream: DataFrame, result_path: str, checkpoint: str) -> None:
+    """Profile a topic stream per topic and partition: counts, offset range, null keys.
+
+    A streaming aggregation keeps the running profile in checkpointed state; in
+    complete mode every batch emits the whole profile, which replaces the result
+    table, so a replayed batch writes the same table again.
+    """
+    from changeflow.plans.topics import tap_partitions
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(result_path)
+
+    drain(tap_partitions(stream), handle, checkpoint, output_mode="complete")
