@@ -97,3 +97,23 @@ def test_topic_load_restart_neither_adds_nor_loses(spark, sf0001):
     run_topic_load(landed_stream(spark, f"{root}/landing", TOPIC_MESSAGES, 1), f"{root}/t", f"{root}/ck")
     cols = ["kpartition", "koffset", "stt", "edt", "cur_date", "cart_add_uu_ct"]
     assert rows_of(read_target(spark, f"{root}/t"), *cols) == rows_of(topics.jsonl_load(spark, sf0001), *cols)
+
+
+def test_mirror_keeps_deletes_against_late_older_changes(spark, feed):
+    from changeflow.streaming.mirror import read_mirror, run_mirror_stream
+
+    feed.change("c", "item", 10, after={"id": 1, "v": "a"})
+    feed.change("d", "item", 30, before={"id": 1, "v": "b"})
+    feed.change("u", "item", 20, before={"id": 1, "v": "a"}, after={"id": 1, "v": "b"})
+    feed.change("c", "item", 40, after={"id": 2, "v": "x"})
+    base = feed.write()
+    root = tempfile.mkdtemp(prefix="mirror-")
+    records = read_table(spark, base, "cdc_records")
+    for offsets in ((1, 2), (3,), (4,)):
+        land(records.where(F.col("koffset").isin(*offsets)), f"{root}/landing", 1)
+        run_mirror_stream(landed_stream(spark, f"{root}/landing", CDC_RECORDS), f"{root}/m", f"{root}/ck")
+        if offsets == (1, 2):
+            from changeflow.operators.mirror import mirror_store
+            mirror_store(spark, f"{root}/m").compact()
+    got = [(r["key"], r["image"]["v"]) for r in read_mirror(spark, f"{root}/m").collect()]
+    assert got == [('{"id": 2}', "x")]
