@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from changeflow.operators.audit import (
     AUDIT_COLUMNS, as_audit_record, audit_date, conform, flatten, unique_id, upsert_latest,
 )
-from changeflow.operators.envelope import MESSAGE_KEY
 from changeflow.plans.common import CHANGES_CTE_SQL, changes
 from changeflow.session import fresh_dir
 from changeflow.sinks.tables import read_table_at, write_table
@@ -98,9 +97,6 @@ def audit_partition_counts(spark: SparkSession, base_dir: str, out_dir: str | No
         F.count(F.when(F.col("op") == "DELETE", F.lit(1))).alias("n_deletes"))
 
 
-__all__ = ["audit_flatten", "audit_upsert", "audit_unique_ids", "audit_id_collisions",
-           "audit_conform", "audit_partition_counts", "MESSAGE_KEY"]
-
 
 # DuckDB reference SQL for the queries above.
 _FLAT_SQL = CHANGES_CTE_SQL + """

@@ -13,7 +13,7 @@ from changeflow.operators.envelope import (
 from changeflow.operators.ordering import global_row_number
 from changeflow.operators.scans import running_max_before
 from changeflow.operators.envelope import KIND_REJECT
-from changeflow.plans.common import CHANGES_CTE_SQL, changes, parsed_records, utc
+from changeflow.plans.common import CHANGES_CTE_SQL, changes, parsed_records
 from changeflow.session import fresh_dir, stable_dir
 from changeflow.sinks.tables import read_table_at, write_table
 from changeflow.sources.start import fixed_start_position

@@ -50,10 +50,6 @@ def versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return rule_versions(rule_actions(start_rules(spark, base_dir), rule_changes(feed)))
 
 
-def position_columns() -> list:
-    return [F.col("seq")]
-
-
 # DuckDB SQL: distinct landed messages whose value is a JSON object with op r, c, u or d,
 # with position fields; images stay JSON.  Shared by the reference SQL of the queries.
 CHANGES_CTE_SQL = """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changeflow.operators.rules import (
     bootstrap_rules, current_rules, lifecycle_actions, rule_changes, rule_feed_summary,
 )
-from changeflow.plans.common import rule_feed, start_rules, versions
+from changeflow.plans.common import rule_feed, versions
 from changeflow.session import fresh_dir
 from changeflow.sinks.catalog import apply_lifecycle
 from changeflow.sinks.tables import read_table_at, write_table
@@ -71,6 +71,3 @@ def skipped_rule_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule lines that are not changes (rejects and schema changes), for reporting."""
     return rule_feed(spark, base_dir).where(F.col("kind") != "change").select("line_no", "kind", "value")
 
-
-__all__ = ["config_bootstrap", "rule_feed_parse", "config_current", "config_history",
-           "config_lifecycle", "skipped_rule_lines", "start_rules"]
