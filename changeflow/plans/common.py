@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changeflow.operators.envelope import CHANGE_OPS, IMAGES, MESSAGE_KEY, parse_envelopes, row_changes
 from changeflow.operators.rules import parse_rule_feed, rule_actions, rule_changes, rule_versions
