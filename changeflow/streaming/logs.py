@@ -9,7 +9,6 @@ go to the batch's own folder, so a replayed batch does not deliver twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.sinks.batch_store import BatchStore
@@ -28,12 +27,6 @@ def line_store(spark: SparkSession, root: str) -> BatchStore:
     return BatchStore(spark, root, LINE_SCHEMA, _once)
 
 
-def text_folder_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of text log files as they appear in ``folder``, with the file they came from."""
-    return (spark.readStream.format("text").load(folder)
-            .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line")))
-
-
 def run_log_pickup(lines: DataFrame, store_root: str, checkpoint: str) -> BatchStore:
     """Deliver the lines of newly seen files (``file_path, line_no, line``) once each."""
     store = line_store(lines.sparkSession, store_root)
@@ -45,5 +38,20 @@ def run_log_pickup(lines: DataFrame, store_root: str, checkpoint: str) -> BatchS
     return store
 
 
+def run_log_file_pickup(spark: SparkSession, folder: str, store_root: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None) -> BatchStore:
+    """Rotated-file pick-up straight from a log folder: new files are read whole, once,
+    split into numbered lines per micro-batch, and delivered once each."""
+    from changeflow.sources.logfiles import log_folder_stream, split_lines
+
+    store = line_store(spark, store_root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store.write_batch(split_lines(batch).select("file_path", "line_no", "line"), batch_id)
+
+    drain(log_folder_stream(spark, folder, max_files_per_trigger), handle, checkpoint)
+    return store
+
+
 def read_lines(spark: SparkSession, store_root: str) -> DataFrame:
     return line_store(spark, store_root).read()
