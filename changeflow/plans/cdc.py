@@ -67,12 +67,14 @@ def cdc_snapshot_tail(spark: SparkSession, base_dir: str) -> DataFrame:
     order (ties by offset), numbered without a single-partition window.
     """
     ch = changes(spark, base_dir, columns=["op", "seq"])
-    snap_end = ch.where(F.col("op") == "r").agg(F.max("seq").alias("m")).first()["m"]
+    binlog = F.struct(F.col("seq")["file_no"], F.col("seq")["pos"], F.col("seq")["row"])
+    snap_end = ch.where(F.col("op") == "r").agg(F.max(binlog).alias("m")).first()["m"]
     snapshot = ch.where(F.col("op") == "r").select(*MESSAGE_KEY, "op", F.lit(0).cast("bigint").alias("seq"))
     tail = ch.where(F.col("op") != "r")
     if snap_end is not None:
-        tail = tail.where(F.col("seq") > position_at(snap_end["file_no"], snap_end["pos"],
-                                                     snap_end["row"], snap_end["rank"]))
+        end = F.struct(F.lit(snap_end[0]).cast("bigint"), F.lit(snap_end[1]).cast("bigint"),
+                       F.lit(snap_end[2]).cast("int"))
+        tail = tail.where(binlog > end)
     tail = tail.select(*MESSAGE_KEY, "op", F.col("seq").alias("_pos"))
     numbered = global_row_number(tail, ["_pos", "koffset", "topic", "kpartition"], "seq")
     return snapshot.unionByName(numbered.select(*MESSAGE_KEY, "op", "seq"))

@@ -192,3 +192,13 @@ def test_decimal_vectors(spark, text, unscaled):
         assert row["u"] is None and row["d"] is None
     else:
         assert int(row["u"]) == unscaled and row["d"] == Decimal(unscaled).scaleb(-2)
+
+
+def test_snapshot_tail_drops_changes_up_to_the_snapshot_position(spark, feed):
+    feed.change("r", "item", 4, after={"id": 1}, file_no=5)
+    feed.change("u", "item", 3, after={"id": 1}, file_no=5)
+    feed.change("c", "item", 9, after={"id": 2}, file_no=5)
+    feed.change("c", "item", 2, after={"id": 3}, file_no=6)
+    base = feed.write()
+    got = rows_of(cdc.cdc_snapshot_tail(spark, base), "koffset", "op", "seq")
+    assert got == [(1, "r", 0), (3, "c", 1), (4, "c", 2)]
