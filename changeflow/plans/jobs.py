@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from changeflow.operators.dimensions import as_cell_view, cell_writes, hide_before, latest_cells
 from changeflow.operators.envelope import KIND_REJECT, KIND_SCHEMA, MESSAGE_KEY, parse_envelopes
 from changeflow.operators.logs import growing_file_reads_from, lines_present
+from changeflow.operators.joins import small_side
 from changeflow.operators.routing import route_live, with_row_key
 from changeflow.operators.rules import lifecycle_actions, rule_changes
 from changeflow.plans.common import rule_feed, utc, versions
@@ -63,7 +64,7 @@ def run_dim_sync(spark: SparkSession, base_dir: str, out_root: str, database: st
     drops = (actions.where(F.col("action") == "drop").groupBy("sink_table")
              .agg(F.max("at").alias("dropped_at")))
     cells = latest_cells(cell_writes(routed.where(F.col("sink_table").isNotNull())))
-    visible = as_cell_view(hide_before(cells, F.broadcast(drops), ["sink_table"], "dropped_at"))
+    visible = as_cell_view(hide_before(cells, small_side(drops), ["sink_table"], "dropped_at"))
     dims = f"{out_root}/dimensions"
     visible.repartition("sink_table").write.mode("overwrite").partitionBy("sink_table").parquet(dims)
     apply_lifecycle(spark, actions, dims, database or "changeflow_dims", f"{out_root}/catalog")

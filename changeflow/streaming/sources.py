@@ -29,10 +29,12 @@ def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def kafka_stream(spark: SparkSession, servers: str, topics: str,
-                 starting_offsets: str = "earliest", **options: str) -> DataFrame:
-    """Stream a broker topic with this library's message columns."""
+                 starting_offsets: str = "earliest", pattern: bool = False, **options: str) -> DataFrame:
+    """Stream broker topics (a comma-separated list, or a regex with ``pattern``) with this
+    library's message columns."""
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topics).option("startingOffsets", starting_offsets))
+              .option("subscribePattern" if pattern else "subscribe", topics)
+              .option("startingOffsets", starting_offsets))
     for k, v in options.items():
         reader = reader.option(k, v)
     return kafka_columns(reader.load())

@@ -26,6 +26,7 @@ from pyspark.sql.utils import AnalysisException
 
 from changeflow.operators.dimensions import as_cell_view, cell_writes, hide_before, latest_cells
 from changeflow.operators.envelope import KIND_REJECT, KIND_SCHEMA, MESSAGE_KEY, parse_envelopes
+from changeflow.operators.joins import small_side
 from changeflow.operators.routing import route_live, with_row_key
 from changeflow.operators.rules import lifecycle_actions, rule_actions, rule_changes, rule_versions
 from changeflow.sinks.batch_store import BatchStore
@@ -121,7 +122,7 @@ def read_sync_cells(spark: SparkSession, root: str) -> DataFrame:
     drops = (lifecycle_actions(rule_changes(seen)).where(F.col("action") == "drop")
              .groupBy("sink_table").agg(F.max("at").alias("dropped_at")))
     merged = cell_store(spark, f"{root}/cells").read()
-    return as_cell_view(hide_before(merged, F.broadcast(drops), ["sink_table"], "dropped_at"))
+    return as_cell_view(hide_before(merged, small_side(drops), ["sink_table"], "dropped_at"))
 
 
 def apply_sync_lifecycle(spark: SparkSession, root: str, database: str) -> list[tuple]:
