@@ -132,7 +132,8 @@ def ship_logs(spark: SparkSession, base_dir: str, topic_root: str, manifest_root
     manifest = FileManifest(spark, manifest_root)
     state, last_scan = manifest.current()
     pending = listings if last_scan is None else listings.where(
-        F.struct("scan_time", "scan_id") > F.struct(F.lit(last_scan[0]), F.lit(last_scan[1])))
+        F.struct(F.unix_micros("scan_time"), "scan_id") > F.struct(F.lit(last_scan[0]).cast("bigint"),
+                                                                   F.lit(last_scan[1]).cast("bigint")))
     reads = growing_file_reads_from(pending, state)
     sent = lines_present(reads, lines.select("file_path", "line_no", "byte_offset", "line"))
     topic = FileTopic(spark, topic_root, "applog")

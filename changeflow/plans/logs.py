@@ -26,7 +26,8 @@ def log_incremental(spark: SparkSession, base_dir: str, manifest_dir: str | None
     state, last_scan = manifest.current()
     listings = read_table(spark, base_dir, "log_listings")
     pending = listings if last_scan is None else listings.where(
-        F.struct("scan_time", "scan_id") > F.struct(F.lit(last_scan[0]), F.lit(last_scan[1])))
+        F.struct(F.unix_micros("scan_time"), "scan_id") > F.struct(F.lit(last_scan[0]).cast("bigint"),
+                                                                   F.lit(last_scan[1]).cast("bigint")))
     reads = growing_file_reads_from(pending, state).select("scan_id", "file_path", "mtime", "size_bytes", "first")
     path = f"{root}/reads/v{manifest.next_unit()}"
     write_table(reads, path)

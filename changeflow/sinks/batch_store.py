@@ -52,7 +52,8 @@ class BatchStore:
     def _pointer(self):
         try:
             rows = (self.spark.read.schema(POINTER_SCHEMA + ", version BIGINT")
-                    .json(f"{self.root}/pointer").orderBy(F.desc("version")).limit(1).collect())
+                    .option("basePath", f"{self.root}/pointer").json(f"{self.root}/pointer")
+                    .orderBy(F.desc("version")).limit(1).collect())
         except AnalysisException:
             return None
         return rows[0] if rows else None
@@ -98,7 +99,6 @@ class BatchStore:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(snapshot)
         version = (ptr["version"] + 1) if ptr else 1
-        (self.spark.createDataFrame([(snapshot, int(upto), int(version))],
-                                    POINTER_SCHEMA + ", version BIGINT")
-         .coalesce(1).write.mode("errorifexists").json(f"{self.root}/pointer/v{version}"))
+        (self.spark.createDataFrame([(snapshot, int(upto))], POINTER_SCHEMA)
+         .coalesce(1).write.mode("errorifexists").json(f"{self.root}/pointer/version={version}"))
         return snapshot

@@ -117,3 +117,14 @@ def test_mirror_keeps_deletes_against_late_older_changes(spark, feed):
             mirror_store(spark, f"{root}/m").compact()
     got = [(r["key"], r["image"]["v"]) for r in read_mirror(spark, f"{root}/m").collect()]
     assert got == [('{"id": 2}', "x")]
+
+
+def test_compaction_switches_readers_to_the_snapshot(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="compact-")
+    rules = pinned_rules(start_rules(spark, sf0001))
+    store = cell_store(spark, f"{root}/cells")
+    store.write_batch(batch_cells(read_table(spark, sf0001, "cdc_records"), rules), 0)
+    snapshot = store.compact()
+    assert store._pointer()["snapshot"] == snapshot and store._pointer()["upto_batch"] == 0
+    raw = store.raw()
+    assert raw.where(F.col("batch_id") == 0).count() == 0 and raw.count() == store.read().count()
