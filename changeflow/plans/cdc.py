@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.decimals import decode_decimal
-from changeflow.functions.position import position_at
 from changeflow.operators.envelope import (
     KIND_CHANGE, KIND_SCHEMA, MESSAGE_KEY, capture_filter, change_identity, image_of_change,
 )

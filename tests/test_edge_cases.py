@@ -28,6 +28,7 @@ def trademark_feed(feed):
                                 "pos": 7, "row": 0, "ts_ms": 1793577600000},
                      "historyRecord": json.dumps({"ddl": "ALTER TABLE base_trademark ADD logo2 INT"})}
     feed.message(json.dumps(schema_change), topic="srv")
+    # deliberately malformed value, made up for the test
     feed.message("{bad")
     return feed.write()
 
@@ -85,6 +86,7 @@ def rule_change_feed(feed):
     feed.rule_change("c", 20, after=rule_image("t2", "dim_b"))
     feed.rule_change("u", 30, before=rule_image("t1", "dim_a"), after=rule_image("t1", "dim_a2"))
     feed.rule_change("d", 40, before=rule_image("t2", "dim_b"))
+    # a truncated rule line, made up for the test
     feed.rule_line('{"before":{"source_table":"t3"')
     for pos, table in [(15, "t2"), (25, "t1"), (35, "t1"), (45, "t2")]:
         feed.change("c", table, pos, after={"id": pos, "v": "x"})
