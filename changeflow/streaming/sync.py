@@ -132,9 +132,13 @@ def apply_sync_lifecycle(spark: SparkSession, root: str, database: str) -> list[
 
 
 def write_dimensions(spark: SparkSession, root: str) -> str:
-    """Write the visible cells with one folder per sink table (a new snapshot folder per call)."""
-    import uuid
-
-    path = f"{root}/dimensions/v-{uuid.uuid4().hex[:12]}"
-    read_sync_cells(spark, root).write.partitionBy("sink_table").parquet(path)
+    """Write the visible cells with one folder per sink table under ``root/dimensions``.
+
+    Only the folders of tables that have visible cells are replaced (dynamic
+    partition overwrite), which is where the catalog tables point; the folder of
+    a dropped table is left as it was, hidden by the drop.
+    """
+    path = f"{root}/dimensions"
+    (read_sync_cells(spark, root).repartition("sink_table").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("sink_table").parquet(path))
     return path
