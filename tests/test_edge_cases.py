@@ -204,3 +204,25 @@ def test_snapshot_tail_drops_changes_up_to_the_snapshot_position(spark, feed):
     base = feed.write()
     got = rows_of(cdc.cdc_snapshot_tail(spark, base), "koffset", "op", "seq")
     assert got == [(1, "r", 0), (3, "c", 1), (4, "c", 2)]
+
+
+def test_history_carries_columns_missing_from_later_images(spark, feed):
+    feed.rule(*TM_RULE)
+    feed.change("r", "base_trademark", 4, after={"id": 1, "tm_name": "A", "logo": "a.png"})
+    feed.change("u", "base_trademark", 10, after={"id": 1, "tm_name": "B"}, file_no=2, source_ts_ms=2000)
+    feed.change("u", "base_trademark", 20, after={"id": 1, "logo": None}, file_no=2, source_ts_ms=3000)
+    feed.change("u", "base_trademark", 5, after={"id": 1, "extra": "x"}, file_no=3, source_ts_ms=4000)
+    feed.change("u", "base_trademark", 6, after={"id": 1}, file_no=4, source_ts_ms=5000)
+    base = feed.write()
+    got = [(r["version"], sorted(r["cells"].items()))
+           for r in dimensions.dim_history(spark, base).orderBy("version").collect()]
+    assert got == [
+        (1, [("id", "1"), ("logo", "a.png"), ("tm_name", "A")]),
+        (2, [("id", "1"), ("logo", "a.png"), ("tm_name", "B")]),
+        (3, [("id", "1"), ("logo", None), ("tm_name", "B")]),
+        (4, [("extra", "x"), ("id", "1"), ("logo", None), ("tm_name", "B")]),
+        (5, [("extra", "x"), ("id", "1"), ("logo", None), ("tm_name", "B")]),
+    ]
+    ranges = [(r["version"], r["valid_to"] is None)
+              for r in dimensions.dim_history(spark, base).orderBy("version").collect()]
+    assert ranges == [(1, False), (2, False), (3, False), (4, False), (5, True)]
