@@ -8,9 +8,10 @@ Each data batch:
    so a retried batch routes exactly as the first attempt did;
 2. folds those rule changes onto the start-up rules into versions and routes
    each change by the version in force at its position;
-3. writes, to its own batch folders: quarantined values, schema changes,
-   changes without a rule, routed changes without a row key, and the latest
-   cell per ``(sink_table, row_key, family, qualifier)`` with its position.
+3. writes, to its own batch folders: a profile of the batch (messages per
+   table, kind and op), quarantined values, schema changes, changes without a
+   rule, routed changes without a row key, and the latest cell per
+   ``(sink_table, row_key, family, qualifier)`` with its position.
 
 Readers merge the cell batches by position and hide cells of a sink table
 written before that table's last drop; the catalog gets the create and drop
@@ -45,6 +46,10 @@ SCHEMA_CHANGE_SCHEMA = T.StructType([
     T.StructField("pos", T.LongType()), T.StructField("history_record", T.StringType())])
 UNROUTED_SCHEMA = T.StructType([
     T.StructField("tbl", T.StringType()), T.StructField("op", T.StringType()), T.StructField("n", T.LongType())])
+TAP_SCHEMA = T.StructType([
+    T.StructField("tbl", T.StringType()), T.StructField("kind", T.StringType()),
+    T.StructField("op", T.StringType()), T.StructField("n", T.LongType()),
+    T.StructField("first_ktime", T.TimestampType()), T.StructField("last_ktime", T.TimestampType())])
 KEYLESS_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("kpartition", T.IntegerType()),
     T.StructField("koffset", T.LongType()), T.StructField("sink_table", T.StringType()),
@@ -60,8 +65,15 @@ def _unrouted_totals(df: DataFrame) -> DataFrame:
     return latest.groupBy("tbl", "op").agg(F.sum("n").cast("bigint").alias("n"))
 
 
+def _tap_totals(df: DataFrame) -> DataFrame:
+    return df.groupBy("tbl", "kind", "op").agg(
+        F.sum("n").cast("bigint").alias("n"), F.min("first_ktime").alias("first_ktime"),
+        F.max("last_ktime").alias("last_ktime"))
+
+
 def side_stores(spark: SparkSession, root: str) -> dict[str, BatchStore]:
     return {
+        "tap": BatchStore(spark, f"{root}/tap", TAP_SCHEMA, _tap_totals),
         "quarantine": BatchStore(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, _once_per_message),
         "schema_changes": BatchStore(spark, f"{root}/schema_changes", SCHEMA_CHANGE_SCHEMA, _once_per_message),
         "unrouted": BatchStore(spark, f"{root}/unrouted", UNROUTED_SCHEMA, _unrouted_totals),
@@ -96,6 +108,9 @@ def run_sync_stream(changes: DataFrame, start_rules: DataFrame, root: str, check
         seen = _rules_for_batch(spark, root, batch_id)
         versions = rule_versions(rule_actions(boot, rule_changes(seen)))
         parsed = parse_envelopes(batch, ("after",)).dropDuplicates(MESSAGE_KEY).persist()
+        sides["tap"].write_batch(parsed.groupBy("tbl", "kind", "op").agg(
+            F.count(F.lit(1)).alias("n"), F.min("ktime").alias("first_ktime"),
+            F.max("ktime").alias("last_ktime")), batch_id)
         sides["quarantine"].write_batch(
             parsed.where(F.col("kind") == KIND_REJECT).join(batch.select(*MESSAGE_KEY, F.col("value").alias("raw")),
                                                            MESSAGE_KEY)
