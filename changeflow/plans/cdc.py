@@ -13,7 +13,7 @@ from changeflow.operators.ordering import global_row_number
 from changeflow.operators.scans import running_max_before
 from changeflow.operators.envelope import KIND_REJECT
 from changeflow.plans.common import CHANGES_CTE_SQL, changes, parsed_records
-from changeflow.session import fresh_dir, stable_dir
+from changeflow.session import checkpoint_root, fresh_dir, stable_dir
 from changeflow.sinks.tables import read_table_at, write_table
 from changeflow.sources.start import fixed_start_position
 
@@ -65,7 +65,9 @@ def cdc_snapshot_tail(spark: SparkSession, base_dir: str) -> DataFrame:
     ``seq`` is 0 for snapshot rows and 1, 2, ... for later changes in position
     order (ties by offset), numbered without a single-partition window.
     """
-    ch = changes(spark, base_dir, columns=["op", "seq"])
+    checkpoint_root(spark)
+    # three branches read the changes: parse them once
+    ch = changes(spark, base_dir, columns=["op", "seq"]).checkpoint(eager=True)
     binlog = F.struct(F.col("seq")["file_no"], F.col("seq")["pos"], F.col("seq")["row"])
     snap_end = ch.where(F.col("op") == "r").agg(F.max(binlog).alias("m")).first()["m"]
     snapshot = ch.where(F.col("op") == "r").select(*MESSAGE_KEY, "op", F.lit(0).cast("bigint").alias("seq"))
