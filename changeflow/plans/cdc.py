@@ -10,6 +10,7 @@ from changeflow.operators.envelope import (
     KIND_CHANGE, KIND_SCHEMA, MESSAGE_KEY, capture_filter, change_identity, image_of_change,
 )
 from changeflow.operators.ordering import global_row_number
+from changeflow.operators.percentiles import nearest_rank
 from changeflow.operators.scans import running_max_before
 from changeflow.operators.envelope import KIND_REJECT
 from changeflow.plans.common import CHANGES_CTE_SQL, changes, parsed_records
@@ -153,16 +154,18 @@ def cdc_out_of_order(spark: SparkSession, base_dir: str, chunk_width: int = OFFS
 
 
 def cdc_capture_lag(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Commit-to-capture lag per source table and hour: count, nearest-rank p50/p99, max."""
+    """Commit-to-capture lag per source table and hour: count, nearest-rank p50/p99, max.
+
+    Percentiles are exact and computed from counts per distinct lag, so a busy
+    table-hour is never held in one task's memory.
+    """
     ch = changes(spark, base_dir, ops=("c", "u", "d"),
                  columns=["tbl", "source_ts", "source_ts_ms", "capture_ts_ms"])
     lagged = ch.select("tbl", F.date_trunc("hour", "source_ts").alias("hour"),
                        (F.col("capture_ts_ms") - F.col("source_ts_ms")).alias("lag_ms"))
-    return lagged.groupBy("tbl", "hour").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag_ms)").cast("bigint").alias("p50_ms"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY lag_ms)").cast("bigint").alias("p99_ms"),
-        F.max("lag_ms").cast("bigint").alias("max_ms"))
+    stats = nearest_rank(lagged, ["tbl", "hour"], "lag_ms", {"p50_ms": 50, "p99_ms": 99})
+    return stats.select("tbl", "hour", F.col("n").cast("bigint"), F.col("p50_ms").cast("bigint"),
+                        F.col("p99_ms").cast("bigint"), F.col("max_lag_ms").cast("bigint").alias("max_ms"))
 
 
 def cdc_schema_changes(spark: SparkSession, base_dir: str) -> DataFrame:
