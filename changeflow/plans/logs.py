@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from changeflow.operators.logs import (
     first_listings, growing_file_reads, growing_file_reads_from, lines_present, parse_log_lines,
 )
+from changeflow.plans.common import utc
 from changeflow.session import fresh_dir
 from changeflow.sinks.manifest import FileManifest
 from changeflow.sinks.tables import read_table_at, write_table
@@ -21,6 +22,7 @@ def log_incremental(spark: SparkSession, base_dir: str, manifest_dir: str | None
     only scans after the manifest's last scan are decided, starting from its
     stored times, and the manifest advances after the reads are recorded.
     """
+    utc(spark)
     root = manifest_dir or fresh_dir(spark, "log-incremental")
     manifest = FileManifest(spark, f"{root}/manifest")
     state, last_scan = manifest.current()
@@ -37,6 +39,7 @@ def log_incremental(spark: SparkSession, base_dir: str, manifest_dir: str | None
 
 def log_ship_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages sent by the log shipper: every line present in each file at each scan that reads it."""
+    utc(spark)
     reads = growing_file_reads(read_table(spark, base_dir, "log_listings"))
     lines = read_table(spark, base_dir, "log_lines").dropDuplicates(["file_path", "line_no"])
     sent = lines_present(reads, lines.select("file_path", "line_no", "byte_offset", "line"))
@@ -45,6 +48,7 @@ def log_ship_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_rotated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rotated-file mode: each file read once, at its first listing; later appends ignored."""
+    utc(spark)
     first = first_listings(read_table(spark, base_dir, "log_listings"))
     lines = read_table(spark, base_dir, "log_lines").dropDuplicates(["file_path", "line_no"])
     got = lines_present(first, lines.select("file_path", "line_no", "byte_offset", "line"))
@@ -61,6 +65,7 @@ def log_parse(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     Lines are parsed once and written partitioned by ``ok``: ``ok=true`` holds
     the events, ``ok=false`` the rejects with file, line number and raw text.
     """
+    utc(spark)
     out = out_dir or fresh_dir(spark, "log-parse")
     lines = read_table(spark, base_dir, "log_lines").dropDuplicates(["file_path", "line_no"])
     p = parse_log_lines(lines).withColumn("line", F.when(~F.col("ok"), F.col("line")))
@@ -70,12 +75,14 @@ def log_parse(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
 
 def log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log lines that do not parse as app events, with where they came from."""
+    utc(spark)
     lines = read_table(spark, base_dir, "log_lines").dropDuplicates(["file_path", "line_no"])
     return parse_log_lines(lines).where(~F.col("ok")).select("file_path", "line_no", "line")
 
 
 def log_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per distinct non-empty line text per file: its lowest line number and copies."""
+    utc(spark)
     lines = read_table(spark, base_dir, "log_lines").dropDuplicates(["file_path", "line_no"])
     return (lines.where(F.col("line") != "")
             .groupBy("file_path", "line").agg(F.min("line_no").alias("line_no"),
