@@ -39,11 +39,15 @@ def batch_audit(batch: DataFrame) -> DataFrame:
     return merge_audit(as_audit_record(flatten(ch)))
 
 
-def run_audit_stream(stream: DataFrame, store_root: str, checkpoint: str) -> BatchStore:
+def run_audit_stream(stream: DataFrame, store_root: str, checkpoint: str,
+                     compact_every: int | None = None) -> BatchStore:
+    """Drain the topic into the audit table; with ``compact_every``, compact periodically."""
     store = audit_store(stream.sparkSession, store_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.write_batch(batch_audit(batch), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            store.compact()
 
     drain(stream, handle, checkpoint)
     return store

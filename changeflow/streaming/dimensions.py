@@ -52,14 +52,22 @@ def batch_cells(batch: DataFrame, rules: DataFrame) -> DataFrame:
     return latest_cells(cell_writes(routed))
 
 
-def run_dim_stream(stream: DataFrame, rules: DataFrame, store_root: str, checkpoint: str) -> BatchStore:
-    """Drain the message stream into the cell store; restart-safe through the checkpoint."""
+def run_dim_stream(stream: DataFrame, rules: DataFrame, store_root: str, checkpoint: str,
+                   compact_every: int | None = None) -> BatchStore:
+    """Drain the message stream into the cell store; restart-safe through the checkpoint.
+
+    With ``compact_every`` the store is compacted after every that many batches,
+    which bounds the number of batch folders readers merge.  A batch retried
+    after a compaction that already covers it is ignored by readers.
+    """
     spark = stream.sparkSession
     store = cell_store(spark, store_root)
     pinned = pinned_rules(rules)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.write_batch(batch_cells(batch, pinned), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            store.compact()
 
     drain(stream, handle, checkpoint)
     return store

@@ -35,7 +35,7 @@ def test_dim_stream_equals_batch_over_restarts(spark, sf0001):
     for part in waves(records):
         land(part, f"{root}/landing", 3)
         run_dim_stream(landed_stream(spark, f"{root}/landing", CDC_RECORDS, 1), rules,
-                       f"{root}/cells", f"{root}/ck")
+                       f"{root}/cells", f"{root}/ck", compact_every=2)
     want = rows_of(dimensions.dim_sync_cells(spark, sf0001), "sink_table", "row_key", "qualifier", "value")
     assert rows_of(read_cells(spark, f"{root}/cells"), "sink_table", "row_key", "qualifier", "value") == want
 
@@ -74,7 +74,8 @@ def test_audit_stream_equals_upsert(spark, sf0001):
     root = tempfile.mkdtemp(prefix="auditstream-")
     for part in waves(read_table(spark, sf0001, "cdc_records")):
         land(part, f"{root}/landing", 2)
-        run_audit_stream(landed_stream(spark, f"{root}/landing", CDC_RECORDS, 1), f"{root}/t", f"{root}/ck")
+        run_audit_stream(landed_stream(spark, f"{root}/landing", CDC_RECORDS, 1), f"{root}/t", f"{root}/ck",
+                         compact_every=3)
     cols = ["id", "op", "db_name", "log_before", "log_after", "t_name", "ts"]
     assert rows_of(read_audit(spark, f"{root}/t"), *cols) == rows_of(audit.audit_upsert(spark, sf0001), *cols)
 
