@@ -28,6 +28,7 @@ OP_NAMES = {"r": "READ", "c": "CREATE", "u": "UPDATE", "d": "DELETE"}
 
 
 def op_name(op: Column) -> Column:
+    """READ, CREATE, UPDATE or DELETE for the operations r, c, u, d."""
     expr = None
     for k, v in OP_NAMES.items():
         expr = (F.when(op == k, F.lit(v)) if expr is None else expr.when(op == k, F.lit(v)))
@@ -41,6 +42,7 @@ def topic_part(topic: Column, index: int) -> Column:
 
 
 def change_id(key: Column, capture_ts_ms: Column) -> Column:
+    """Audit id: key values in key order, an underscore, and the capture time in ms."""
     return F.concat(key_values_text(key), F.lit("_"), capture_ts_ms.cast("string"))
 
 

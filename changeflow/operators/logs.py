@@ -70,6 +70,7 @@ def variant_type(v: Column, path: str) -> Column:
 
 
 def is_json_object(v: Column) -> Column:
+    """True when a Variant holds a JSON object."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 

@@ -38,4 +38,5 @@ def latest_per_key(changes: DataFrame) -> DataFrame:
 
 
 def mirror_store(spark: SparkSession, root: str) -> BatchStore:
+    """Mirror rows as per-batch folders partitioned by source table, merged by position."""
     return BatchStore(spark, root, MIRROR_SCHEMA, latest_per_key, partition_by=["tbl"])

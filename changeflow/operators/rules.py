@@ -67,6 +67,7 @@ def normalise_rule_columns(df: DataFrame) -> DataFrame:
 
 
 def family_or_default(col: Column) -> Column:
+    """Column family of a rule: ``info`` when unset."""
     return F.coalesce(col, F.lit(DEFAULT_FAMILY))
 
 

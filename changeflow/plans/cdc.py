@@ -185,6 +185,7 @@ def cdc_tap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tap_counts(classified: DataFrame) -> DataFrame:
+    """Messages per topic, kind, table and op with first and last broker time (batch or stream)."""
     return classified.groupBy("topic", "kind", "tbl", "op").agg(
         F.count(F.lit(1)).alias("n"), F.min("ktime").alias("first_ktime"),
         F.max("ktime").alias("last_ktime"))

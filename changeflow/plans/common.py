@@ -15,6 +15,7 @@ def utc(spark: SparkSession) -> None:
 
 
 def parsed_records(spark: SparkSession, base_dir: str, images: tuple[str, ...] = IMAGES) -> DataFrame:
+    """Landed change messages with typed envelope columns; only the listed images are parsed."""
     utc(spark)
     return parse_envelopes(read_table(spark, base_dir, "cdc_records"), images)
 
@@ -37,14 +38,17 @@ def changes(spark: SparkSession, base_dir: str, ops: tuple[str, ...] = CHANGE_OP
 
 
 def start_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The routing rules as read at job start, with snake_case column names."""
     return read_rules(spark, base_dir)
 
 
 def rule_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rule table's change lines, parsed and classified."""
     return parse_rule_feed(read_table(spark, base_dir, "rule_events"))
 
 
 def versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule versions with validity ranges: the start-up rules folded with the rule feed."""
     feed = rule_feed(spark, base_dir)
     return rule_versions(rule_actions(start_rules(spark, base_dir), rule_changes(feed)))
 

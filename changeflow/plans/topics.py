@@ -87,6 +87,7 @@ def topic_tap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tap_partitions(msgs: DataFrame) -> DataFrame:
+    """Messages per topic and partition with offset range and null-key count (batch or stream)."""
     return msgs.groupBy("topic", "kpartition").agg(
         F.count(F.lit(1)).alias("n"), F.min("koffset").alias("min_koffset"),
         F.max("koffset").alias("max_koffset"),

@@ -15,4 +15,5 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def read_table_at(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table, discovering partition columns under ``path``."""
     return spark.read.option("basePath", path).parquet(path)

@@ -68,6 +68,7 @@ SCHEMAS = {
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of a landed table: ``<base_dir>/<name>.parquet``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -26,10 +26,12 @@ AUDIT_SCHEMA = T.StructType(
 
 
 def merge_audit(df: DataFrame) -> DataFrame:
+    """Upsert by id (highest position, then offset) and add the date partition."""
     return upsert_latest(df).withColumn("dt", audit_date(F.col("ts")))
 
 
 def audit_store(spark: SparkSession, root: str) -> BatchStore:
+    """The audit table as per-batch folders partitioned by date, merged by id when read."""
     return BatchStore(spark, root, AUDIT_SCHEMA, merge_audit, partition_by=["dt"])
 
 
@@ -54,4 +56,5 @@ def run_audit_stream(stream: DataFrame, store_root: str, checkpoint: str,
 
 
 def read_audit(spark: SparkSession, store_root: str) -> DataFrame:
+    """The audit table as readers see it."""
     return audit_store(spark, store_root).read().select(*AUDIT_COLUMNS)

@@ -34,6 +34,7 @@ def merge_cells(df: DataFrame) -> DataFrame:
 
 
 def cell_store(spark: SparkSession, root: str) -> BatchStore:
+    """Latest cells with positions, one folder per batch, merged by position when read."""
     return BatchStore(spark, root, CELL_SCHEMA, merge_cells)
 
 
@@ -79,6 +80,7 @@ def read_cells(spark: SparkSession, store_root: str) -> DataFrame:
 
 
 def read_cells_with_positions(spark: SparkSession, store_root: str) -> DataFrame:
+    """Merged cells with the binlog position that wrote each one."""
     cells = cell_store(spark, store_root).read()
     return cells.select(*CELL_KEY, F.coalesce("value", F.lit("null")).alias("value"),
                         F.col("seq")["file_no"].alias("file_no"), F.col("seq")["pos"].alias("pos"),

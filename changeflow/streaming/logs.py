@@ -24,6 +24,7 @@ def _once(df: DataFrame) -> DataFrame:
 
 
 def line_store(spark: SparkSession, root: str) -> BatchStore:
+    """Delivered log lines, one folder per batch, each line once when read."""
     return BatchStore(spark, root, LINE_SCHEMA, _once)
 
 
@@ -54,4 +55,5 @@ def run_log_file_pickup(spark: SparkSession, folder: str, store_root: str, check
 
 
 def read_lines(spark: SparkSession, store_root: str) -> DataFrame:
+    """The delivered log lines."""
     return line_store(spark, store_root).read()

@@ -17,6 +17,7 @@ from changeflow.streaming.runner import drain
 
 
 def run_mirror_stream(stream: DataFrame, root: str, checkpoint: str) -> None:
+    """Drain the change stream into the mirror store, one batch folder per micro-batch."""
     store = mirror_store(stream.sparkSession, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -44,10 +44,12 @@ def _latest_route(df: DataFrame) -> DataFrame:
 
 
 def rule_store(spark: SparkSession, root: str) -> BatchStore:
+    """Parsed rule lines, one folder per rule-stream batch."""
     return BatchStore(spark, f"{root}/rule_lines", RULE_LINE_SCHEMA, _keep)
 
 
 def routed_store(spark: SparkSession, root: str) -> BatchStore:
+    """Routed changes, one folder per data batch."""
     return BatchStore(spark, f"{root}/routed", ROUTED_SCHEMA, _latest_route)
 
 
@@ -77,4 +79,5 @@ def run_routing_stream(changes: DataFrame, start_rules: DataFrame, root: str, ch
 
 
 def read_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Each routed message with the sink table it was sent to."""
     return routed_store(spark, root).read()

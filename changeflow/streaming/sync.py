@@ -72,6 +72,7 @@ def _tap_totals(df: DataFrame) -> DataFrame:
 
 
 def side_stores(spark: SparkSession, root: str) -> dict[str, BatchStore]:
+    """The per-batch side tables of the sync: profile, quarantine, schema changes, unrouted, row-key rejects."""
     return {
         "tap": BatchStore(spark, f"{root}/tap", TAP_SCHEMA, _tap_totals),
         "quarantine": BatchStore(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, _once_per_message),

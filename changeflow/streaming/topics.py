@@ -31,10 +31,12 @@ def _append_only(df: DataFrame) -> DataFrame:
 
 
 def target_store(spark: SparkSession, root: str) -> BatchStore:
+    """The append-only target table, one folder per batch."""
     return BatchStore(spark, f"{root}/target", TARGET_SCHEMA, _append_only)
 
 
 def reject_store(spark: SparkSession, root: str) -> BatchStore:
+    """Messages that are not JSON objects, with their raw value, one folder per batch."""
     return BatchStore(spark, f"{root}/rejects", REJECT_SCHEMA, _append_only)
 
 
@@ -54,6 +56,7 @@ def run_topic_load(stream: DataFrame, root: str, checkpoint: str, topic: str = W
 
 
 def read_target(spark: SparkSession, root: str) -> DataFrame:
+    """The target table as readers see it."""
     return target_store(spark, root).read()
 
 

@@ -24,12 +24,14 @@ WINDOW_SCHEMA = T.StructType([
 
 
 def latest_per_window(df: DataFrame) -> DataFrame:
+    """Per window start, the row written by the latest batch (counts only grow)."""
     latest = df.groupBy("stt").agg(
         F.max_by(F.struct("edt", "cur_date", "cart_add_uu_ct"), "batch_id").alias("_r"))
     return latest.select("stt", "_r.edt", "_r.cur_date", "_r.cart_add_uu_ct")
 
 
 def window_store(spark: SparkSession, root: str) -> BatchStore:
+    """The window table as per-batch folders read through :func:`latest_per_window`."""
     return BatchStore(spark, root, WINDOW_SCHEMA, latest_per_window)
 
 
@@ -43,6 +45,7 @@ def window_user_counts(stream: DataFrame) -> DataFrame:
 
 
 def run_cart_window_stream(stream: DataFrame, store_root: str, checkpoint: str) -> BatchStore:
+    """Drain the change stream into the window table, upserting each batch's changed windows."""
     store = window_store(stream.sparkSession, store_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -56,4 +59,5 @@ def run_cart_window_stream(stream: DataFrame, store_root: str, checkpoint: str)
 
 
 def read_windows(spark: SparkSession, store_root: str) -> DataFrame:
+    """The window table as readers see it."""
     return window_store(spark, store_root).read()
