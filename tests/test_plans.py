@@ -31,3 +31,26 @@ def test_cell_scan_reads_only_the_value_column(spark, sf001):
 def test_no_python_evaluation(spark, sf001, query):
     text = plan_text(query(spark, sf001))
     assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def _window_specs(text: str) -> list[tuple[str, str]]:
+    """(partition, order) specs of the Window operators in a physical plan text."""
+    import re
+
+    return re.findall(r"Window \[.*?\], \[([^\]]*)\], \[([^\]]*)\]", text)
+
+
+def _only_chunked(specs, key: str) -> bool:
+    """Windows keyed by ``key`` either partition by the chunk too, or run over chunk summaries."""
+    keyed = [(p, o) for p, o in specs if key in p]
+    return bool(keyed) and all("_chunk" in p or o.strip().startswith("_chunk") for p, o in keyed)
+
+
+def test_out_of_order_windows_are_chunked(spark, sf001):
+    specs = _window_specs(plan_text(cdc.cdc_out_of_order(spark, sf001)))
+    assert _only_chunked(specs, "kpartition")
+
+
+def test_history_windows_are_chunked(spark, sf001):
+    specs = _window_specs(plan_text(dimensions.dim_history(spark, sf001)))
+    assert _only_chunked(specs, "row_key")
