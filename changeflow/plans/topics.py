@@ -47,9 +47,10 @@ def jsonl_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     from changeflow.streaming.topics import read_target, reject_store, target_store
 
     out = out_dir or fresh_dir(spark, "jsonl-load")
-    rows = window_rows(spark, base_dir)
+    rows = window_rows(spark, base_dir).persist()
     target_store(spark, out).write_batch(rows.where("ok"), 0)
     reject_store(spark, out).write_batch(rows.where(~F.col("ok")), 0)
+    rows.unpersist()
     return read_target(spark, out).select("kpartition", "koffset", *WINDOW_COLUMNS)
 
 
