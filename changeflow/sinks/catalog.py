@@ -20,9 +20,14 @@ def apply_lifecycle(spark: SparkSession, actions: DataFrame, dims_root: str, dat
     EXISTS`` and ``IF EXISTS`` make a rerun a no-op.  The action list is as large
     as the rule feed, so it is brought to the driver, where DDL runs.
     """
+    from changeflow.operators.joins import MAX_BROADCAST_ROWS
+
+    rows = actions.orderBy("step").select("step", "action", "sink_table").limit(MAX_BROADCAST_ROWS + 1).collect()
+    if len(rows) > MAX_BROADCAST_ROWS:
+        raise ValueError("more table lifecycle actions than a rule feed can produce; refusing to run DDL")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{catalog_root}'")
     done = []
-    for row in actions.orderBy("step").select("step", "action", "sink_table").collect():
+    for row in rows:
         if row["sink_table"] is None:
             continue
         table = f"{_quote(database)}.{_quote(row['sink_table'])}"
