@@ -73,3 +73,23 @@ def run_topic_tap(stream: DataFrame, result_path: str, checkpoint: str) -> None:
         batch.write.mode("overwrite").parquet(result_path)
 
     drain(tap_partitions(stream), handle, checkpoint, output_mode="complete")
+
+
+def run_cdc_tap(stream: DataFrame, result_path: str, checkpoint: str) -> None:
+    """Profile a change-topic stream per topic, kind, table and op (copies included).
+
+    Same state and output handling as :func:`run_topic_tap`: a complete-mode
+    streaming aggregation whose every batch replaces the result table.
+    """
+    from changeflow.operators.envelope import KIND_CHANGE, KIND_SCHEMA, parse_envelopes
+    from changeflow.plans.cdc import tap_counts
+
+    p = parse_envelopes(stream, ())
+    classified = p.select("topic", "kind",
+                          F.when(F.col("kind").isin(KIND_CHANGE, KIND_SCHEMA), F.col("tbl")).alias("tbl"),
+                          F.when(F.col("kind") == KIND_CHANGE, F.col("op")).alias("op"), "ktime")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(result_path)
+
+    drain(tap_counts(classified), handle, checkpoint, output_mode="complete")

@@ -111,7 +111,11 @@ def rule_image(source_table, sink_table, sink_columns="id", family="info", row_k
 
 
 def rows_of(df, *cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    rows = [tuple(r[c] for c in cols) for r in df.collect()]
+    try:
+        return sorted(rows)
+    except TypeError:
+        return sorted(rows, key=lambda t: tuple((v is not None, str(v)) for v in t))
 
 
 def unique_name(prefix: str) -> str:

@@ -129,3 +129,15 @@ def test_compaction_switches_readers_to_the_snapshot(spark, sf0001):
     assert store._pointer()["snapshot"] == snapshot and store._pointer()["upto_batch"] == 0
     raw = store.raw()
     assert raw.where(F.col("batch_id") == 0).count() == 0 and raw.count() == store.read().count()
+
+
+def test_change_stream_profile_equals_batch(spark, sf0001):
+    from changeflow.plans import cdc
+    from changeflow.streaming.topics import run_cdc_tap
+
+    root = tempfile.mkdtemp(prefix="cdctap-")
+    for part in waves(read_table(spark, sf0001, "cdc_records")):
+        land(part, f"{root}/landing", 2)
+        run_cdc_tap(landed_stream(spark, f"{root}/landing", CDC_RECORDS, 1), f"{root}/result", f"{root}/ck")
+    cols = ["topic", "kind", "tbl", "op", "n", "first_ktime", "last_ktime"]
+    assert rows_of(spark.read.parquet(f"{root}/result"), *cols) == rows_of(cdc.cdc_tap(spark, sf0001), *cols)
