@@ -226,3 +226,28 @@ def test_history_carries_columns_missing_from_later_images(spark, feed):
     ranges = [(r["version"], r["valid_to"] is None)
               for r in dimensions.dim_history(spark, base).orderBy("version").collect()]
     assert ranges == [(1, False), (2, False), (3, False), (4, False), (5, True)]
+
+
+def test_route_targets_with_and_without_namespace(spark, feed):
+    feed.rule(*TM_RULE)
+    feed.change("c", "base_trademark", 2, after={"id": 5, "tm_name": "B"})
+    base = feed.write()
+    assert [r["target"] for r in routing.route_static(spark, base).collect()] == ["dim_base_trademark"]
+    got = routing.route_static(spark, base, namespace="retail").collect()
+    assert [(r["target"], r["row_key"]) for r in got] == [("retail:dim_base_trademark", "5")]
+
+
+def test_capture_filter_is_anchored_and_case_sensitive(spark, feed):
+    feed.change("c", "cart_info", 1, after={"id": 1}, db="store")
+    feed.change("c", "Cart_info", 2, after={"id": 2}, db="store")
+    feed.change("c", "cart_info", 3, after={"id": 3}, db="store2")
+    feed.change("c", "order_info", 4, after={"id": 4}, db="store")
+    base = feed.write()
+
+    def tables(dbs, tbls):
+        return rows_of(cdc.cdc_capture_filter(spark, base, dbs, tbls), "db", "tbl")
+
+    assert tables(["store"], [r"store\.(cart|order)_.*"]) == [("store", "cart_info"), ("store", "order_info")]
+    assert tables([], []) == [("store", "Cart_info"), ("store", "cart_info"), ("store", "order_info"),
+                              ("store2", "cart_info")]
+    assert tables(["store"], [r"store\.cart"]) == []
