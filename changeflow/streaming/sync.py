@@ -112,10 +112,7 @@ def run_sync_stream(changes: DataFrame, start_rules: DataFrame, root: str, check
         sides["tap"].write_batch(parsed.groupBy("tbl", "kind", "op").agg(
             F.count(F.lit(1)).alias("n"), F.min("ktime").alias("first_ktime"),
             F.max("ktime").alias("last_ktime")), batch_id)
-        sides["quarantine"].write_batch(
-            parsed.where(F.col("kind") == KIND_REJECT).join(batch.select(*MESSAGE_KEY, F.col("value").alias("raw")),
-                                                           MESSAGE_KEY)
-            .select(*MESSAGE_KEY, F.col("raw").alias("value")), batch_id)
+        sides["quarantine"].write_batch(parsed.where(F.col("kind") == KIND_REJECT), batch_id)
         sides["schema_changes"].write_batch(parsed.where(F.col("kind") == KIND_SCHEMA), batch_id)
         ch = parsed.where(F.col("is_object") & F.col("op").isin("r", "c", "u")).select(
             *MESSAGE_KEY, "tbl", "op", "after", "seq")
