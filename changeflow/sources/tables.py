@@ -72,8 +72,9 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry JSON text that later steps parse.
-PARSED_TABLES = {"cdc_records", "log_lines", "topic_messages", "rule_events"}
+# Growing tables whose rows carry JSON text that later steps parse (the rule feed is
+# configuration-sized and is left as it is).
+PARSED_TABLES = {"cdc_records", "log_lines", "topic_messages"}
 
 
 def spread_scan(df: DataFrame) -> DataFrame:
