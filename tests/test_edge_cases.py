@@ -251,3 +251,28 @@ def test_capture_filter_is_anchored_and_case_sensitive(spark, feed):
     assert tables([], []) == [("store", "Cart_info"), ("store", "cart_info"), ("store", "order_info"),
                               ("store2", "cart_info")]
     assert tables(["store"], [r"store\.cart"]) == []
+
+
+def test_decimal_limits(spark):
+    import base64
+
+    big = base64.b64encode((1).to_bytes(16, "big")).decode()
+    row = spark.range(1).select(decode_decimal(F.lit(big)).alias("big"), decode_decimal(F.lit("")).alias("empty"),
+                                decode_decimal(F.lit(None).cast("string")).alias("none")).first()
+    assert row["big"] is None and row["empty"] is None and row["none"] is None
+
+
+def test_typed_cart_view_converts_or_nulls(spark, feed):
+    feed.change("c", "cart_info", 2, after={"id": 9, "user_id": "104", "sku_id": 3, "cart_price": "ECw8",
+                                            "sku_num": 2, "is_checked": None, "is_ordered": 0,
+                                            "create_time": 1793667614774, "operate_time": None,
+                                            "order_time": None, "sku_name": " 星澜　旗舰版 "})
+    feed.change("u", "cart_info", 3, after={"id": 9, "user_id": "u-104", "cart_price": "not base64!"})
+    base = feed.write()
+    rows = {r["koffset"]: r for r in cdc.cart_changes_typed(spark, base).collect()}
+    first, second = rows[1], rows[2]
+    assert (first["id"], first["user_id"], first["sku_id"], first["sku_num"], first["is_ordered"]) == (9, 104, 3, 2, 0)
+    assert first["cart_price"] == Decimal("10599.00") and first["is_checked"] is None
+    assert first["sku_name"] == " 星澜　旗舰版 " and first["operate_time"] is None
+    assert first["create_time"].year == 2026
+    assert second["user_id"] is None and second["cart_price"] is None
