@@ -139,3 +139,33 @@ def test_daily_estimate_within_bound(spark, sf001):
     assert set(got) == set(exact)
     for day, users in exact.items():
         assert abs(got[day] - len(users)) <= 0.05 * len(users)
+
+
+def test_sku_wide_view_matches_replay(spark, sf001):
+    import base64
+    from decimal import Decimal
+
+    rules = replay.startup_rules(sf001)
+    latest = {}
+    for ch in sorted(replay.changes(sf001), key=lambda c: c["seq"]):
+        rule = rules.get(ch["tbl"])
+        if ch["op"] == "d" or not rule or rule["sink_table"] != "dim_sku_info" or not ch["after"]:
+            continue
+        key = ch["after"].get(rule["sink_row_key"])
+        if key is not None:
+            latest.setdefault(key, {}).update(ch["after"])
+
+    def money(text):
+        if text is None:
+            return None
+        raw = base64.b64decode(text)
+        return Decimal(int.from_bytes(raw, "big", signed=True)).scaleb(-2)
+
+    def as_int(text):
+        return int(text) if text is not None and text.lstrip("-").isdigit() else None
+
+    want = sorted((as_int(c.get("id")), money(c.get("price")), c.get("sku_name"), money(c.get("weight")),
+                   as_int(c.get("stock_num")), as_int(c.get("is_flash"))) for c in latest.values())
+    got = sorted((r["id"], r["price"], r["sku_name"], r["weight"], r["stock_num"], r["is_flash"])
+                 for r in dimensions.dim_sku_wide(spark, sf001).collect())
+    assert got == want
