@@ -54,3 +54,10 @@ def test_out_of_order_windows_are_chunked(spark, sf001):
 def test_history_windows_are_chunked(spark, sf001):
     specs = _window_specs(plan_text(dimensions.dim_history(spark, sf001)))
     assert _only_chunked(specs, "row_key")
+
+
+def test_topic_scan_pushes_the_topic_filter_to_parquet(spark, sf001):
+    from changeflow.plans import topics
+
+    scans = [line for line in plan_text(topics.topic_scan(spark, sf001)).splitlines() if "FileScan parquet" in line]
+    assert scans and all("EqualTo(topic,dws_cart_add_uu_window)" in line for line in scans)
