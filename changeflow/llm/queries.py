@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import bpe, packing, quality, secrets, token_files
+from changeflow.llm import bpe, packing, personal_data, quality, secrets, token_files, toxicity, vectors
 from changeflow.llm.pieces import tokenizer_path
 
 
@@ -49,3 +49,27 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [secrets.count_of("pattern_spans", kind).alias(f"n_{kind}") for kind in secrets.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(secrets.span_list("pattern_spans"), 256).alias("base_sha256"),
                         secrets.span_list("secret_spans").alias("spans"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of each embedding among those of its label."""
+    return vectors.near_duplicate_vectors(spark, spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learnt without the labels of one document in five."""
+    docs = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    model = toxicity.train_toxicity_model(docs, labels)
+    score = F.col("score")
+    return toxicity.score_toxicity(spark, docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (score >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in each document: counts by pattern and all spans."""
+    found = personal_data.find_personal_data(spark, _documents(spark, folder))
+    counts = [secrets.count_of("pattern_spans", kind).alias(f"n_{kind}") for kind in personal_data.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(secrets.span_list("pattern_spans"), 256).alias("base_sha256"),
+                        secrets.span_list("personal_spans").alias("spans"))
