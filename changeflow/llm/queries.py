@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import bpe, packing, personal_data, quality, secrets, token_files, toxicity, vectors
+from changeflow.llm import bpe, packing, personal_data, quality, repeats, secrets, token_files, toxicity, vectors
 from changeflow.llm.pieces import tokenizer_path
 
 
@@ -73,3 +73,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [secrets.count_of("pattern_spans", kind).alias(f"n_{kind}") for kind in personal_data.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(secrets.span_list("pattern_spans"), 256).alias("base_sha256"),
                         secrets.span_list("personal_spans").alias("spans"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that earlier documents hold."""
+    cut = repeats.remove_repeats(spark, _documents(spark, folder))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
