@@ -10,12 +10,27 @@ neighbours is no hot spot.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.session import fresh_dir
 
 
+def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest member of the component of each of ``n`` vertices, given edges ``a - b``."""
+    root = np.arange(n)
+    while True:
+        least = np.minimum(root[a], root[b])
+        new = root.copy()
+        np.minimum.at(new, root[a], least)
+        np.minimum.at(new, root[b], least)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new
+
+
 def _saved(spark: SparkSession, frame: DataFrame) -> DataFrame:
     path = fresh_dir(spark, "components")
     frame.write.parquet(path)

@@ -69,6 +69,16 @@ def shared_keys(sent: DataFrame, width: int, later_only: bool) -> DataFrame:
 
     With ``later_only``, a document learns only of keys that a smaller id holds.
     """
+    return _meet(sent, width, later_only).groupBy("doc_id").agg(F.collect_list(F.struct("part", "keys")).alias("shared"))
+
+
+def shared_counts(sent: DataFrame, width: int) -> DataFrame:
+    """``doc_id, n_shared``: how many keys each document shares with others, or more, never fewer."""
+    return _meet(sent, width, later_only=False).groupBy("doc_id").agg(
+        F.sum(F.octet_length("keys") / width).cast("long").alias("n_shared"))
+
+
+def _meet(sent: DataFrame, width: int, later_only: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for batch in batches:
@@ -87,8 +97,7 @@ def shared_keys(sent: DataFrame, width: int, later_only: bool) -> DataFrame:
             order = np.argsort(docs, kind="stable")
             yield _replies(part, *np.unique(docs, return_counts=True), keys[order])
 
-    return (sent.repartition("part").mapInArrow(run, "doc_id long, part int, keys binary")
-            .groupBy("doc_id").agg(F.collect_list(F.struct("part", "keys")).alias("shared")))
+    return sent.repartition("part").mapInArrow(run, "doc_id long, part int, keys binary")
 
 
 def _replies(part: int, ids: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:

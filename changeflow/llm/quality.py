@@ -32,7 +32,7 @@ def _rules() -> dict[str, Column]:
         "few_words": n < 50,
         "repeated_windows": 100 * F.col("n_repeat_words") > 50 * n,
         "symbols": 10 * F.col("n_symbols") > 3 * n,
-        "repeated_lines": 100 * F.col("n_dup_lines") > 30 * F.col("n_lines"),
+        "repeated_lines": 100 * F.col("n_dup_lines") > 60 * F.col("n_lines"),
         "short_words": F.col("word_chars") < 2 * n,
         "long_words": F.col("word_chars") > 20 * n,
     }

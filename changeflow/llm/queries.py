@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import bpe, packing, personal_data, quality, repeats, secrets, token_files, toxicity, vectors
+from changeflow.llm import bpe, near_duplicates, packing, personal_data, quality, repeats, secrets, token_files, toxicity, vectors
 from changeflow.llm.pieces import tokenizer_path
 
 
@@ -79,3 +79,8 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages that earlier documents hold."""
     cut = repeats.remove_repeats(spark, _documents(spark, folder))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return near_duplicates.near_duplicate_classes(spark, _documents(spark, folder))

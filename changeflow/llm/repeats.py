@@ -29,6 +29,8 @@ from changeflow.llm import meeting
 from changeflow.llm.arrow import append_columns
 from changeflow.llm.wordhash import FACTOR, mixed, run_keys, split_words, word_numbers
 
+#: Columns that hold the shared keys of a document meanwhile.
+NEAR, REPEATS = "_near_keys", "_repeat_keys"
 ROUNDS = 2
 #: Latest place in a window, counted in words, of the first symbol start that both copies share.
 LATEST_START = 5
@@ -108,16 +110,16 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = 13) -> Da
 
     def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def keys_of(row: dict) -> np.ndarray:
-            if not row["near"]:
+            if not row[NEAR]:
                 return np.zeros(0, np.uint64)
-            return _window_keys(word_numbers(split_words(row["text"])), row["near"], window, parts)[1]
+            return _window_keys(word_numbers(split_words(row["text"])), row[NEAR], window, parts)[1]
 
-        return meeting.gathered(batches, keys_of, ["doc_id", "text", "near"],
+        return meeting.gathered(batches, keys_of, ["doc_id", "text", NEAR],
                                 lambda ids, keys: meeting.rows_to_send(ids, keys, parts, 8, later_only=True))
 
     def cut(rows: pa.RecordBatch) -> list:
         out = []
-        for text, near, repeats in zip(*(rows.column(c).to_pylist() for c in ("text", "near", "repeats")), strict=True):
+        for text, near, repeats in zip(*(rows.column(c).to_pylist() for c in ("text", NEAR, REPEATS)), strict=True):
             words, covered = repeated_words(text, near, repeats, window, parts)
             kept = [w for w, gone in zip(words, covered.tolist(), strict=True) if not gone] if covered.any() else words
             out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
@@ -126,7 +128,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = 13) -> Da
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     near = meeting.shared_keys(docs.select("doc_id", "text").mapInArrow(send_starts, meeting.DDL), 4, later_only=False)
     # both joins below use one and the same shuffle of the texts
-    marked = docs.join(near.withColumnRenamed("shared", "near").hint("shuffle_hash"), "doc_id", "left")
-    repeats = meeting.shared_keys(marked.select("doc_id", "text", "near").mapInArrow(send_windows, meeting.DDL), 8, later_only=True)
-    known = marked.join(repeats.withColumnRenamed("shared", "repeats").hint("shuffle_hash"), "doc_id", "left")
-    return append_columns(known, "n_words long, n_removed long, kept_text string", cut).drop("near", "repeats")
+    marked = docs.join(near.withColumnRenamed("shared", NEAR).hint("shuffle_hash"), "doc_id", "left")
+    repeats = meeting.shared_keys(marked.select("doc_id", "text", NEAR).mapInArrow(send_windows, meeting.DDL), 8, later_only=True)
+    known = marked.join(repeats.withColumnRenamed("shared", REPEATS).hint("shuffle_hash"), "doc_id", "left")
+    return append_columns(known, "n_words long, n_removed long, kept_text string", cut).drop(NEAR, REPEATS)

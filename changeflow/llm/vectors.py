@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.components import connected_components
+from changeflow.llm.components import connected_components, smallest_linked
 from changeflow.session import fresh_dir
 
 #: Vectors of a cell that one task compares with as many visitors.
@@ -74,20 +74,6 @@ def _visits(distinct: DataFrame, pivots: dict, radius: float) -> DataFrame:
     return distinct.mapInArrow(run, "label long, cell int, owned boolean, vec_id long, copies long, vector array<double>")
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest member of the component of each of ``n`` vertices, given edges ``a - b``."""
-    root = np.arange(n)
-    while True:
-        least = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, root[a], least)
-        np.minimum.at(new, root[b], least)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def _join_blocks(similarity: float):
     """Compare the visitors of one pair of blocks with its members."""
     def join(rows: pa.Table) -> pa.Table:
@@ -106,7 +92,7 @@ def _join_blocks(similarity: float):
         x, y = (np.concatenate(e) for e in zip(*edges, strict=True))
         _, same = np.unique(ids, return_inverse=True)
         order = np.unique(ids)
-        root = _roots(len(order), same[x], same[y])
+        root = smallest_linked(len(order), same[x], same[y])
         return pa.table({"vec_id": pa.array(ids[a]), "links": pa.array(links), "root": pa.array(order[root[same[a]]])})
 
     return join
