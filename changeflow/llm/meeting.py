@@ -4,20 +4,24 @@ Tasks gather the keys of many documents, keep one document for each key and send
 it to the part of the key space that the key belongs to.  There the documents of
 all tasks meet.  Documents that share a key with another one of their own task
 learn it at once, so a key that a third of all documents hold arrives once for
-each task and not once for each document.
+each task and not once for each document.  The answers return in bulk to the
+home of each document, a hash bucket of ids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FIELDS = ["part", "settled", "doc_ids", "counts", "keys"]
 DDL = "part int, settled boolean, doc_ids binary, counts binary, keys binary"
+SCHEMA = pa.schema(zip(FIELDS, (pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()), strict=True))
 
 
 def combined(keys: np.ndarray, parts: int, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,73 +64,94 @@ def rows_to_send(docs: np.ndarray, keys: np.ndarray, parts: int, width: int, lat
         names, starts = np.unique(part[own], return_index=True)
         rows += [_packed(name, settled, docs[group], stored[group])
                  for name, group in zip(names.tolist(), np.split(own, starts[1:]), strict=False)]
-    return pa.RecordBatch.from_pylist(rows, pa.schema(zip(FIELDS, (
-        pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()), strict=True)))
+    return pa.RecordBatch.from_pylist(rows, SCHEMA)
 
 
-def shared_keys(sent: DataFrame, width: int, later_only: bool) -> DataFrame:
-    """``doc_id, shared``: the keys that each document shares with another one, as ``(part, keys)``.
+def home_of(doc_id: str, text: str, homes: int) -> Column:
+    """The home of a document; those without an id are spread by their text."""
+    return (F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.col(text), F.lit("")).cast("binary")) % homes).cast("int")
 
-    With ``later_only``, a document learns only of keys that a smaller id holds.
-    """
-    return _meet(sent, width, later_only).groupBy("doc_id").agg(F.collect_list(F.struct("part", "keys")).alias("shared"))
 
+#: Settled keys of a part that a task gathers before it passes them on.
+SETTLED = 1_000_000
+REPLY_DDL = "home int, part int, doc_ids binary, counts binary, keys binary"
 
-def shared_counts(sent: DataFrame, width: int) -> DataFrame:
-    """``doc_id, n_shared``: how many keys each document shares with others, or more, never fewer."""
-    return _meet(sent, width, later_only=False).groupBy("doc_id").agg(
-        F.sum(F.octet_length("keys") / width).cast("long").alias("n_shared"))
 
+def replies(sent: DataFrame, width: int, later_only: bool, homes: int) -> DataFrame:
+    """Tell documents which of their keys others hold too, packed by the documents' home.
 
-def _meet(sent: DataFrame, width: int, later_only: bool) -> DataFrame:
+    With ``later_only``, a document learns only of keys that a smaller id holds.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+        settled: dict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
         for batch in batches:
             for row in batch.to_pylist():
                 ids, counts = np.frombuffer(row["doc_ids"], "<i8"), np.frombuffer(row["counts"], "<u4")
-                keys = np.frombuffer(row["keys"], f"<u{width}")
-                if row["settled"]:
-                    yield _replies(row["part"], ids, counts, keys)
-                else:
-                    waiting.setdefault(row["part"], []).append((np.repeat(ids, counts), keys))
+                held = (settled if row["settled"] else waiting)[row["part"]]
+                held.append((np.repeat(ids, counts), np.frombuffer(row["keys"], f"<u{width}")))
+                if row["settled"] and sum(len(keys) for _, keys in held) > SETTLED:
+                    yield _sent_home(row["part"], *(np.concatenate(x) for x in zip(*held, strict=True)), homes)
+                    held.clear()
+        for part, held in settled.items():
+            if held:
+                yield _sent_home(part, *(np.concatenate(x) for x in zip(*held, strict=True)), homes)
         while waiting:
             part, held = waiting.popitem()
             docs, keys, first, last, _ = _first_of_key(*(np.concatenate(x) for x in zip(*held, strict=True)))
             told = _told(docs, first, last, later_only)
-            docs, keys = docs[told], keys[told]
-            order = np.argsort(docs, kind="stable")
-            yield _replies(part, *np.unique(docs, return_counts=True), keys[order])
+            yield _sent_home(part, docs[told], keys[told], homes)
 
-    return sent.repartition("part").mapInArrow(run, "doc_id long, part int, keys binary")
+    return sent.repartition("part").mapInArrow(run, REPLY_DDL)
 
 
-def _replies(part: int, ids: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    ends = np.cumsum(counts, dtype=np.int64) * keys.itemsize
-    raw = keys.tobytes()
-    return pa.RecordBatch.from_arrays(
-        [pa.array(ids, pa.int64()), pa.array(np.full(len(ids), part), pa.int32()),
-         pa.array([raw[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist(), strict=False)], pa.binary())],
-        ["doc_id", "part", "keys"])
+def _sent_home(part: int, docs: np.ndarray, keys: np.ndarray, homes: int) -> pa.RecordBatch:
+    ids, which = np.unique(docs, return_inverse=True)
+    home = np.fromiter((crc32(b"%d" % i) % homes for i in ids.tolist()), np.int64, len(ids))[which]
+    order = np.argsort(home, kind="stable")
+    names, starts = np.unique(home[order], return_index=True)
+    rows = []
+    for name, own in zip(names.tolist(), np.split(order, starts[1:]), strict=False):
+        row = _packed(part, True, docs[own], keys[own])
+        rows.append([name, part, row["doc_ids"], row["counts"], row["keys"]])
+    types = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
+    columns = list(zip(*rows, strict=True)) or [[]] * 5
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                                      ["home", "part", "doc_ids", "counts", "keys"])
+
+
+def told_keys(rows: pa.Table, width: int) -> dict[int, np.ndarray]:
+    """What the replies of one home say: the keys of each document, as ``comparable`` makes them."""
+    docs, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for row in rows.to_pylist():
+        docs.append(np.repeat(np.frombuffer(row["doc_ids"], "<i8"), np.frombuffer(row["counts"], "<u4")))
+        own = np.frombuffer(row["keys"], f"<u{width}").astype(np.uint64)
+        keys.append(own if width == 8 else own | np.uint64(row["part"] << 32))
+    docs, keys = np.concatenate(docs), np.concatenate(keys)
+    order = np.argsort(docs, kind="stable")
+    names, starts = np.unique(docs[order], return_index=True)
+    return dict(zip(names.tolist(), np.split(keys[order], starts[1:]), strict=False))
 
 
-def is_shared(keys: np.ndarray, shared: list[dict] | None, parts: int, width: int) -> np.ndarray:
-    """Which of a document's keys are among those it was told of."""
-    if not shared:
-        return np.zeros(len(keys), bool)
+def comparable(keys: np.ndarray, parts: int, width: int) -> np.ndarray:
+    """Keys in the form in which replies name them."""
+    if width == 8:
+        return keys
     part, stored = combined(keys, parts, width)
-    out = np.zeros(len(keys), bool)
-    told = {}
-    for row in shared:
-        told.setdefault(row["part"], []).append(np.frombuffer(row["keys"], f"<u{width}"))
-    order = np.argsort(part, kind="stable")
-    names, starts = np.unique(part[order], return_index=True)
-    for name, own in zip(names.tolist(), np.split(order, starts[1:]), strict=False):
-        if name in told:
-            out[own] = np.isin(stored[own], np.concatenate(told[name]))
-    return out
+    return stored.astype(np.uint64) | part.astype(np.uint64) << np.uint64(32)
+
+
+def shared_counts(replied: DataFrame, width: int) -> DataFrame:
+    """``doc_id, n_shared``: how many keys each document shares with others, or more, never fewer."""
+    def count(rows: pa.Table) -> pa.Table:
+        told = told_keys(rows, width)
+        return pa.table({"doc_id": pa.array(told.keys(), pa.int64()),
+                         "n_shared": pa.array(map(len, told.values()), pa.int64())})
+
+    return replied.groupBy("home").applyInArrow(count, "doc_id long, n_shared long")
 
 
-def gathered(batches: Iterator[pa.RecordBatch], keys_of: Callable[[dict], np.ndarray], columns: list[str],
+def gathered(batches: Iterable[pa.RecordBatch], keys_of: Callable[[dict], np.ndarray],
              send: Callable[[np.ndarray, np.ndarray], pa.RecordBatch], size: int = 1_500_000) -> Iterator[pa.RecordBatch]:
     """Call ``send`` with the document ids and keys of about ``size`` keys at a time."""
     from changeflow.llm.arrow import slices
@@ -134,7 +159,7 @@ def gathered(batches: Iterator[pa.RecordBatch], keys_of: Callable[[dict], np.nda
     docs, keys, n = [], [], 0
     for batch in batches:
         for part in slices(batch, "text"):
-            for row in part.select(columns).to_pylist():
+            for row in part.select(["doc_id", "text"]).to_pylist():
                 if row["doc_id"] is not None and len(own := keys_of(row)):
                     docs.append(np.full(len(own), row["doc_id"], np.int64))
                     keys.append(own)

@@ -69,10 +69,10 @@ def _in_company(spark: SparkSession, docs: DataFrame, sets: DataFrame) -> DataFr
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return meeting.gathered(batches, lambda row: _sampled(shingles(row["text"])), ["doc_id", "text"],
+        return meeting.gathered(batches, lambda row: _sampled(shingles(row["text"])),
                                 lambda ids, keys: meeting.rows_to_send(ids, keys, parts, 4, later_only=False))
 
-    shared = meeting.shared_counts(docs.mapInArrow(send, meeting.DDL), 4)
+    shared = meeting.shared_counts(meeting.replies(docs.mapInArrow(send, meeting.DDL), 4, False, parts), 4)
     first = sets.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("n_sampled").alias("n_sampled"))
     enough = 100 * F.coalesce("n_shared", F.lit(0)) >= 100 * F.col("n_sampled") - (100 - PERCENT) * F.col("n_shingles")

@@ -19,18 +19,20 @@ rows with one id count as one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from changeflow.llm import meeting
-from changeflow.llm.arrow import append_columns
 from changeflow.llm.wordhash import FACTOR, mixed, run_keys, split_words, word_numbers
 
-#: Columns that hold the shared keys of a document meanwhile.
-NEAR, REPEATS = "_near_keys", "_repeat_keys"
+#: Column that says where a document's answers go.
+HOME = "_home"
 ROUNDS = 2
 #: Latest place in a window, counted in words, of the first symbol start that both copies share.
 LATEST_START = 5
@@ -70,65 +72,73 @@ def _start_keys(numbers: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarra
     return starts, run_keys(numbers, starts, size)
 
 
-def _window_keys(numbers: np.ndarray, shared: list[dict], window: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and keys of the windows around a document's shared symbol starts."""
+def _windows_near(numbers: np.ndarray, shared: np.ndarray, window: int, parts: int) -> np.ndarray:
+    """Keys of the windows around a document's shared symbol starts."""
     starts, keys = _start_keys(numbers, window)
-    near = starts[meeting.is_shared(keys, shared, parts, 4)]
+    near = starts[np.isin(meeting.comparable(keys, parts, 4), shared)]
     steps = np.zeros(len(numbers) + 2, np.int64)
     np.add.at(steps, np.maximum(near - LATEST_START, 0), 1)
     np.add.at(steps, near + 1, -1)
     windows = np.flatnonzero(np.cumsum(steps)[:max(0, len(numbers) - window + 1)])
-    return windows, run_keys(numbers, windows, window)
+    return run_keys(numbers, windows, window)
 
 
-def repeated_words(text: str | None, near: list[dict] | None, repeats: list[dict] | None,
-                   window: int, parts: int) -> tuple[list[bytes], np.ndarray]:
-    """The words of a text, and which of them lie in a window that an earlier document holds."""
+def without_repeats(text: str | None, repeats: np.ndarray | None, window: int) -> tuple[int, int, str]:
+    """Words of a text, words in windows whose keys are among ``repeats``, and the other words joined by spaces."""
     words = split_words(text)
+    if repeats is None:
+        return len(words), 0, b" ".join(words).decode()
+    numbers = word_numbers(words)
+    starts = np.flatnonzero(np.isin(run_keys(numbers, np.arange(len(words) - window + 1), window), repeats))
     covered = np.zeros(len(words) + 1, np.int64)
-    if near and repeats:
-        starts, keys = _window_keys(word_numbers(words), near, window, parts)
-        starts = starts[meeting.is_shared(keys, repeats, parts, 8)]
-        covered[starts] += 1
-        covered[starts + window] -= 1
-    return words, np.cumsum(covered)[:-1] > 0
+    covered[starts] += 1
+    covered[starts + window] -= 1
+    kept = list(compress(words, (np.cumsum(covered)[:-1] == 0).tolist()))
+    return len(words), len(words) - len(kept), b" ".join(kept).decode()
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = 13) -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed`` and ``kept_text``, the kept words joined by spaces.
 
     ``window`` is the least length of a repeated passage in words, 9 or more.
+    Existing columns of these names are replaced.
     """
     if window < LATEST_START + 4:
         raise ValueError("window must be at least 9 words")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    homes = parts
 
     def send_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return meeting.gathered(
-            batches, lambda row: _start_keys(word_numbers(split_words(row["text"])), window)[1], ["doc_id", "text"],
+            batches, lambda row: _start_keys(word_numbers(split_words(row["text"])), window)[1],
             lambda ids, keys: meeting.rows_to_send(ids, keys, parts, 4, later_only=False))
 
-    def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send_windows(own: pa.Table, answers: pa.Table) -> pa.Table:
+        shared = meeting.told_keys(answers, 4)
+
         def keys_of(row: dict) -> np.ndarray:
-            if not row[NEAR]:
+            if row["doc_id"] not in shared:
                 return np.zeros(0, np.uint64)
-            return _window_keys(word_numbers(split_words(row["text"])), row[NEAR], window, parts)[1]
+            return _windows_near(word_numbers(split_words(row["text"])), shared[row["doc_id"]], window, parts)
 
-        return meeting.gathered(batches, keys_of, ["doc_id", "text", NEAR],
-                                lambda ids, keys: meeting.rows_to_send(ids, keys, parts, 8, later_only=True))
+        return pa.Table.from_batches(meeting.gathered(
+            own.to_batches(), keys_of, lambda ids, keys: meeting.rows_to_send(ids, keys, parts, 8, later_only=True)),
+            meeting.SCHEMA)
 
-    def cut(rows: pa.RecordBatch) -> list:
-        out = []
-        for text, near, repeats in zip(*(rows.column(c).to_pylist() for c in ("text", NEAR, REPEATS)), strict=True):
-            words, covered = repeated_words(text, near, repeats, window, parts)
-            kept = [w for w, gone in zip(words, covered.tolist(), strict=True) if not gone] if covered.any() else words
-            out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
-        return [list(x) for x in zip(*out, strict=True)]
+    def cut(own: pa.Table, answers: pa.Table) -> pa.Table:
+        repeats = meeting.told_keys(answers, 8)
+        results = [without_repeats(text, repeats.get(doc_id), window) for doc_id, text in zip(
+            own.column("doc_id").to_pylist(), own.column("text").to_pylist(), strict=True)]
+        added = [pa.array(v, t) for v, t in zip(zip(*results, strict=True), (pa.int64(), pa.int64(), pa.string()), strict=False)]
+        return pa.table([own.column(c) for c in kept] + added, kept + names) if results else empty
 
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
-    near = meeting.shared_keys(docs.select("doc_id", "text").mapInArrow(send_starts, meeting.DDL), 4, later_only=False)
-    # both joins below use one and the same shuffle of the texts
-    marked = docs.join(near.withColumnRenamed("shared", NEAR).hint("shuffle_hash"), "doc_id", "left")
-    repeats = meeting.shared_keys(marked.select("doc_id", "text", NEAR).mapInArrow(send_windows, meeting.DDL), 8, later_only=True)
-    known = marked.join(repeats.withColumnRenamed("shared", REPEATS).hint("shuffle_hash"), "doc_id", "left")
-    return append_columns(known, "n_words long, n_removed long, kept_text string", cut).drop(NEAR, REPEATS)
+    names = ["n_words", "n_removed", "kept_text"]
+    kept = [c for c in docs.columns if c not in names]
+    schema = T.StructType([docs.schema[c] for c in kept]).add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
+    empty = to_arrow_schema(schema).empty_table()
+    # both passes below use one and the same shuffle of the texts
+    at_home = docs.select(*kept, meeting.home_of("doc_id", "text", homes).alias(HOME)).groupBy(HOME)
+    starts = meeting.replies(docs.select("doc_id", "text").mapInArrow(send_starts, meeting.DDL), 4, False, homes)
+    windows = meeting.replies(at_home.cogroup(starts.groupBy("home")).applyInArrow(send_windows, meeting.DDL), 8, True, homes)
+    return at_home.cogroup(windows.groupBy("home")).applyInArrow(cut, schema)
