@@ -77,10 +77,11 @@ SETTLED = 1_000_000
 REPLY_DDL = "home int, part int, doc_ids binary, counts binary, keys binary"
 
 
-def replies(sent: DataFrame, width: int, later_only: bool, homes: int) -> DataFrame:
+def replies(sent: DataFrame, width: int, later_only: bool, homes: int, notes: np.dtype | None = None) -> DataFrame:
     """Tell documents which of their keys others hold too, packed by the documents' home.
 
     With ``later_only``, a document learns only of keys that a smaller id holds.
+    ``notes`` is the type of the values that come with ``note``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
@@ -89,7 +90,7 @@ def replies(sent: DataFrame, width: int, later_only: bool, homes: int) -> DataFr
             for row in batch.to_pylist():
                 ids, counts = np.frombuffer(row["doc_ids"], "<i8"), np.frombuffer(row["counts"], "<u4")
                 held = (settled if row["settled"] else waiting)[row["part"]]
-                held.append((np.repeat(ids, counts), np.frombuffer(row["keys"], f"<u{width}")))
+                held.append((np.repeat(ids, counts), np.frombuffer(row["keys"], notes if row["part"] < 0 else f"<u{width}")))
                 if row["settled"] and sum(len(keys) for _, keys in held) > SETTLED:
                     yield _sent_home(row["part"], *(np.concatenate(x) for x in zip(*held, strict=True)), homes)
                     held.clear()
@@ -141,14 +142,22 @@ def comparable(keys: np.ndarray, parts: int, width: int) -> np.ndarray:
     return stored.astype(np.uint64) | part.astype(np.uint64) << np.uint64(32)
 
 
-def shared_counts(replied: DataFrame, width: int) -> DataFrame:
-    """``doc_id, n_shared``: how many keys each document shares with others, or more, never fewer."""
-    def count(rows: pa.Table) -> pa.Table:
-        told = told_keys(rows, width)
-        return pa.table({"doc_id": pa.array(told.keys(), pa.int64()),
-                         "n_shared": pa.array(map(len, told.values()), pa.int64())})
+def note(docs: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """One value for each document, to be sent to its home along with the answers.
 
-    return replied.groupBy("home").applyInArrow(count, "doc_id long, n_shared long")
+    Notes travel under negative parts, spread by their first document.
+    """
+    return pa.RecordBatch.from_pylist([_packed(-1 - int(docs[0]) % 4096, True, docs, values)], SCHEMA)
+
+
+def notes_and_told(rows: pa.Table, kind: np.dtype, width: int) -> tuple[list[tuple], dict[int, np.ndarray]]:
+    """The notes of one home as ``(doc_id, value)``, and what its answers say."""
+    is_note = [part < 0 for part in rows.column("part").to_pylist()]
+    notes = []
+    for row in rows.filter(pa.array(is_note)).to_pylist():
+        docs = np.repeat(np.frombuffer(row["doc_ids"], "<i8"), np.frombuffer(row["counts"], "<u4"))
+        notes += zip(docs.tolist(), np.frombuffer(row["keys"], kind), strict=True)
+    return notes, told_keys(rows.filter(pa.array([not x for x in is_note])), width)
 
 
 def gathered(batches: Iterable[pa.RecordBatch], keys_of: Callable[[dict], np.ndarray],

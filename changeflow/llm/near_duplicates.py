@@ -27,6 +27,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from changeflow.llm import meeting
 from changeflow.llm.arrow import append_columns
@@ -53,9 +55,12 @@ def _sampled(keys: np.ndarray) -> np.ndarray:
     return keys[keys & np.uint64(1 << 35) == 0]
 
 
-def _digests(rows: pa.RecordBatch) -> list:
-    sets = [shingles(text) for text in rows.column("text").to_pylist()]
-    return [[len(s) for s in sets], [len(_sampled(s)) for s in sets], [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]]
+#: What is known of a document's set: its size, that of its sample, and a hash of all shingles.
+DIGEST = np.dtype([("n_shingles", "<i8"), ("n_sampled", "<i8"), ("set_key", "V16")])
+
+
+def _digest(keys: np.ndarray) -> tuple[int, int, bytes]:
+    return len(keys), len(_sampled(keys)), xxhash.xxh3_128_digest(keys.tobytes())
 
 
 def _saved(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
@@ -64,19 +69,44 @@ def _saved(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _in_company(spark: SparkSession, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Ids of one document for each set that shares enough shingles with other documents to have a link."""
+DIGEST_DDL = "doc_id long, n_shingles long, n_sampled long, set_key binary, n_shared long"
+
+
+def _digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The digest of each document, and how many of its sampled shingles others hold (or more)."""
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return meeting.gathered(batches, lambda row: _sampled(shingles(row["text"])),
-                                lambda ids, keys: meeting.rows_to_send(ids, keys, parts, 4, later_only=False))
+        digests: list[tuple] = []
+
+        def keys_of(row: dict) -> np.ndarray:
+            keys = shingles(row["text"])
+            digests.append((row["doc_id"], _digest(keys)))
+            return _sampled(keys)
 
-    shared = meeting.shared_counts(meeting.replies(docs.mapInArrow(send, meeting.DDL), 4, False, parts), 4)
-    first = sets.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("n_sampled").alias("n_sampled"))
-    enough = 100 * F.coalesce("n_shared", F.lit(0)) >= 100 * F.col("n_sampled") - (100 - PERCENT) * F.col("n_shingles")
-    return first.join(shared, "doc_id", "left").where(enough).select("doc_id")
+        yield from meeting.gathered(batches, keys_of, lambda ids, keys: meeting.rows_to_send(ids, keys, parts, 4, False))
+        for first in range(0, len(digests), 100_000):
+            ids, own = zip(*digests[first:first + 100_000], strict=True)
+            yield meeting.note(np.array(ids, np.int64), np.array(list(own), DIGEST))
+
+    def combine(rows: pa.Table) -> pa.Table:
+        notes, told = meeting.notes_and_told(rows, DIGEST, 4)
+        return pa.table({
+            "doc_id": pa.array([i for i, _ in notes], pa.int64()),
+            **{c: pa.array([own[c].tobytes() if c == "set_key" else int(own[c]) for _, own in notes])
+               for c in DIGEST.names},
+            "n_shared": pa.array([len(told.get(i, ())) for i, _ in notes], pa.int64())}) if notes else empty
+
+    empty = to_arrow_schema(T.StructType.fromDDL(DIGEST_DDL)).empty_table()
+    sent = docs.where("doc_id is not null").mapInArrow(send, meeting.DDL)
+    return meeting.replies(sent, 4, False, parts, DIGEST).groupBy("home").applyInArrow(combine, DIGEST_DDL)
+
+
+def _in_company(digests: DataFrame) -> DataFrame:
+    """Ids of one document for each set that shares enough shingles with other documents to have a link."""
+    first = digests.where("n_shingles > 0").groupBy("set_key").agg(F.min_by(
+        F.struct("doc_id", "n_shingles", "n_sampled", "n_shared"), "doc_id").alias("d")).select("d.*")
+    return first.where(100 * F.col("n_shared") >= 100 * F.col("n_sampled") - (100 - PERCENT) * F.col("n_shingles")).select("doc_id")
 
 
 class GroupMatrix:
@@ -99,12 +129,12 @@ class GroupMatrix:
         places = [np.minimum(np.searchsorted(self.union, s), len(self.union) - 1) for s in sets]
         places = [p[self.union[p] == s] for p, s in zip(places, sets, strict=True)]
         overlap = np.array([len(p) for p in places])
-        opened = np.flatnonzero(100 * overlap >= PERCENT * np.maximum(sizes, self.sizes.min()))
+        opened = np.flatnonzero(_enough(overlap, sizes, self.sizes.min()))
         if not len(opened):
             return opened, opened
         asked = np.repeat(np.arange(len(opened)), overlap[opened]), np.concatenate([places[i] for i in opened])
         common = np.zeros((len(opened), len(self.sizes)), np.int64)
-        width = max(1, self.CELLS // (len(opened) + len(self.sizes)))
+        width = min(len(self.union), max(1, self.CELLS // (len(opened) + len(self.sizes))))
         for first in range(0, len(self.union), width):
             common += (self._cells(asked, len(opened), first, width)
                        @ self._cells(self.members, len(self.sizes), first, width).T).astype(np.int64)
@@ -121,6 +151,49 @@ class GroupMatrix:
         return cells
 
 
+def sketch(keys: np.ndarray) -> np.ndarray:
+    """A bitmap of a set with 2 to 4 bits for each shingle, the place of a shingle being its lowest bits."""
+    size = max(64, 1 << (2 * len(keys) - 1).bit_length())
+    bits = np.zeros(size, bool)
+    bits[(keys & np.uint64(size - 1)).astype(np.int64)] = True
+    return np.packbits(bits)
+
+
+def _folded(bits: np.ndarray, size: int) -> np.ndarray:
+    """A bitmap shortened to ``size`` bytes, as if it had been made with that size."""
+    return np.bitwise_or.reduce(bits.reshape(-1, size), axis=0)
+
+
+def _union_sketch(rows: pa.Table) -> pa.Table:
+    """One bitmap for a group's union, and the size of its smallest member."""
+    own = [np.frombuffer(s, np.uint8) for s in rows.column("sketch").to_pylist()]
+    size = min(map(len, own))
+    union = np.bitwise_or.reduce([_folded(s, size) for s in own])
+    least = min(rows.column("size").to_pylist())
+    return pa.table({"group": rows.column("group")[:1], "nth": rows.column("nth")[:1],
+                     "union": pa.array([union.tobytes()], pa.binary()), "least": pa.array([least], pa.int64())})
+
+
+def _enough(overlap, size, least):
+    """Whether a set can link to one of at least ``least`` shingles, given a bound on their overlap."""
+    return (100 + PERCENT) * overlap >= PERCENT * (size + np.maximum(least, PERCENT * size // 100))
+
+
+def _may_link(rows: pa.RecordBatch) -> list:
+    """Whether the overlap of a document with a group's union can be large enough.
+
+    Each bit of the document that the union lacks stands for a shingle at least
+    that no member has.
+    """
+    out = []
+    for n, least, own, union in zip(*(rows.column(c).to_pylist() for c in ("size", "least", "sketch", "union")), strict=True):
+        own, union = np.frombuffer(own, np.uint8), np.frombuffer(union, np.uint8)
+        size = min(len(own), len(union))
+        missing = int(np.bitwise_count(_folded(own, size) & ~_folded(union, size)).sum())
+        out.append(_enough(n - missing, n, least))
+    return [out]
+
+
 def _sets_of(rows: pa.Table) -> list[np.ndarray]:
     return [np.frombuffer(s, np.uint64) for s in rows.column("shingles").to_pylist()]
 
@@ -136,14 +209,14 @@ def _link_within(rows: pa.Table) -> pa.Table:
 
 
 def _link_across(rows: pa.Table) -> pa.Table:
-    """Links between the documents that ask a group and its members."""
+    """Documents that ask a group, and its members, each with the smallest one that links lead to."""
     asks = rows.column("asks").to_numpy(zero_copy_only=False)
     ids, sets = rows.column("doc_id").to_numpy(), _sets_of(rows)
     members, others = np.flatnonzero(~asks), np.flatnonzero(asks)
     a, b = GroupMatrix([sets[i] for i in members]).linked([sets[i] for i in others])
-    # one link connects a document to a whole group
-    a, first = np.unique(a, return_index=True)
-    return pa.table({"doc_id": pa.array(ids[others[a]]), "root": pa.array(ids[members[b[first]]])})
+    order, place = np.unique(ids, return_inverse=True)  # a document may ask its own group
+    root = smallest_linked(len(order), place[others[a]], place[members[b]])
+    return pa.table({"doc_id": pa.array(order), "root": pa.array(order[root])})
 
 
 #: Members of a group at most.
@@ -170,26 +243,33 @@ def _links_across(spark: SparkSession, sets: DataFrame, classes: DataFrame) -> D
     """Links between documents of different classes, enough to connect all classes that have one.
 
     Two sets that link share one of their first shingles in a fixed order, as few
-    as the similarity leaves room for.  The smaller class asks the larger one.
+    as the similarity leaves room for.  The document of the smaller class asks the
+    group of the other one, once for all of its members.
     """
     sizes = classes.groupBy("class").agg(F.count("*").alias("n"))
-    placed = classes.join(sizes, "class").select(
-        "doc_id", F.struct("n", "class").alias("class"),
-        F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / GROUP)).alias("nth"))
-    first = sets.join(placed, "doc_id").select("doc_id", "class", "nth", F.explode("first").alias("key"))
+    keyed = sets.select("doc_id", F.get("signature", F.lit(0)).alias("group"))
+    groups = keyed.groupBy("group").agg(F.ceil(F.count("*") / GROUP).alias("chunks"))
+    placed = _saved(spark, classes.join(sizes, "class").join(keyed.join(groups, "group"), "doc_id").select(
+        "doc_id", F.struct("n", "class").alias("class"), "group", F.pmod(F.xxhash64("doc_id"), "chunks").alias("nth")), "placed")
+    first = sets.select("doc_id", F.explode("first").alias("key")).join(placed, "doc_id")
     # only shingles that lead to other classes matter
-    mixed_keys = first.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
-    asking = first.join(mixed_keys, "key").where("class != most").select("doc_id", F.col("class").alias("own"), "key")
-    groups = first.join(mixed_keys, "key").where("class != least").select("class", "nth", "key").distinct()
-    asked = _saved(spark, asking.join(groups, "key").where("own < class").select("doc_id", "class", "nth").distinct(), "asked-groups")
+    several = first.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
+    asking = first.join(several, "key").where("class != most").select("doc_id", F.col("class").alias("own"), "key")
+    offers = first.join(several, "key").where("class != least").groupBy("key", "group", "nth").agg(F.max("class").alias("class"))
+    pairs = asking.join(offers, "key").where("own < class").select("doc_id", "group", "nth").distinct()
+    unions = placed.join(sets.select("doc_id", "sketch", "size"), "doc_id").groupBy("group", "nth").applyInArrow(
+        _union_sketch, "group long, nth long, union binary, least long")
+    known = pairs.join(unions, ["group", "nth"]).join(sets.select("doc_id", "sketch", "size"), "doc_id")
+    asked = _saved(spark, append_columns(known, "may_link boolean", _may_link, "sketch").where("may_link")
+                   .select("doc_id", "group", "nth"), "asked-groups")
     # a group with very many questions is opened by several tasks
-    tasks = asked.groupBy("class", "nth").agg(F.ceil(F.count("*") / (8 * GROUP)).cast("int").alias("tasks"))
-    questions = asked.join(tasks, ["class", "nth"]).select(
-        "doc_id", "class", "nth", F.pmod(F.xxhash64("doc_id"), "tasks").cast("int").alias("task"), F.lit(True).alias("asks"))
-    members = placed.join(tasks, ["class", "nth"]).select(
-        "doc_id", "class", "nth", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.lit(False).alias("asks"))
+    tasks = asked.groupBy("group", "nth").agg(F.ceil(F.count("*") / (8 * GROUP)).cast("int").alias("tasks"))
+    questions = asked.join(tasks, ["group", "nth"]).select(
+        "doc_id", "group", "nth", F.pmod(F.xxhash64("doc_id"), "tasks").cast("int").alias("task"), F.lit(True).alias("asks"))
+    members = placed.join(tasks, ["group", "nth"]).select(
+        "doc_id", "group", "nth", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.lit(False).alias("asks"))
     rows = questions.unionByName(members).join(sets.select("doc_id", "shingles"), "doc_id")
-    return rows.groupBy("class", "nth", "task").applyInArrow(_link_across, "doc_id long, root long")
+    return rows.groupBy("group", "nth", "task").applyInArrow(_link_across, "doc_id long, root long").where("doc_id != root")
 
 
 def _set_rows(rows: pa.RecordBatch) -> list:
@@ -199,7 +279,7 @@ def _set_rows(rows: pa.RecordBatch) -> list:
         keys = shingles(text)
         signature = [int(mixed(keys ^ seed).min().astype(np.int64)) for seed in seeds]
         first = keys[:len(keys) - -(-PERCENT * len(keys) // 100) + 1]
-        out.append((keys.tobytes(), signature, first.astype(np.int64)))
+        out.append((len(keys), keys.tobytes(), sketch(keys).tobytes(), signature, first.astype(np.int64)))
     return [list(x) for x in zip(*out, strict=True)]
 
 
@@ -209,17 +289,19 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     The component is the smallest id that links lead to, the document's own included.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    digests = _saved(spark, append_columns(docs, "n_shingles long, n_sampled long, set_key binary", _digests).drop("text"), "shingle-digests")
-    known = digests.where("doc_id is not null")
-    company = _in_company(spark, docs, known).hint("shuffle_hash")
-    sets = _saved(spark, append_columns(docs.join(company, "doc_id"), "shingles binary, signature array<long>, first array<long>", _set_rows)
+    digests = _saved(spark, _digests(spark, docs), "shingle-digests")
+    company = _in_company(digests).hint("shuffle_hash")
+    sets = _saved(spark, append_columns(docs.join(company, "doc_id"), "size long, shingles binary, sketch binary, signature array<long>, first array<long>", _set_rows)
                   .drop("text").dropDuplicates(["doc_id"]), "shingle-sets")
     links = _grouped_links(spark, sets)
     classes = connected_components(spark, links)
     classes = _saved(spark, sets.select("doc_id").join(classes.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("class")), "classes")
-    copies = known.where("n_shingles > 0").select("doc_id", F.min("doc_id").over(Window.partitionBy("set_key")).alias("root"))
+    copies = digests.where("n_shingles > 0").select("doc_id", F.min("doc_id").over(Window.partitionBy("set_key")).alias("root"))
     across = _links_across(spark, sets, classes)
     components = connected_components(spark, links.unionByName(across).unionByName(copies.where("doc_id != root")))
+    without_id = append_columns(docs.where("doc_id is null"), "n_shingles long", lambda rows: [
+        [len(shingles(text)) for text in rows.column("text").to_pylist()]])
     return digests.join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).unionByName(
+        without_id.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
