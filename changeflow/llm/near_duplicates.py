@@ -20,6 +20,7 @@ Repeated rows are copies of one another.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -165,13 +166,14 @@ def _folded(bits: np.ndarray, size: int) -> np.ndarray:
 
 
 def _union_sketch(rows: pa.Table) -> pa.Table:
-    """One bitmap for a group's union, and the size of its smallest member."""
+    """One bitmap for a group's union, and the sizes of its smallest and largest member."""
     own = [np.frombuffer(s, np.uint8) for s in rows.column("sketch").to_pylist()]
     size = min(map(len, own))
     union = np.bitwise_or.reduce([_folded(s, size) for s in own])
-    least = min(rows.column("size").to_pylist())
+    sizes = rows.column("size").to_pylist()
     return pa.table({"group": rows.column("group")[:1], "nth": rows.column("nth")[:1],
-                     "union": pa.array([union.tobytes()], pa.binary()), "least": pa.array([least], pa.int64())})
+                     "union": pa.array([union.tobytes()], pa.binary()), "least": pa.array([min(sizes)], pa.int64()),
+                     "most": pa.array([max(sizes)], pa.int64())})
 
 
 def _enough(overlap, size, least):
@@ -186,11 +188,12 @@ def _may_link(rows: pa.RecordBatch) -> list:
     that no member has.
     """
     out = []
-    for n, least, own, union in zip(*(rows.column(c).to_pylist() for c in ("size", "least", "sketch", "union")), strict=True):
+    columns = (rows.column(c).to_pylist() for c in ("size", "least", "most", "sketch", "union"))
+    for n, least, most, own, union in zip(*columns, strict=True):
         own, union = np.frombuffer(own, np.uint8), np.frombuffer(union, np.uint8)
         size = min(len(own), len(union))
         missing = int(np.bitwise_count(_folded(own, size) & ~_folded(union, size)).sum())
-        out.append(_enough(n - missing, n, least))
+        out.append(bool(_enough(n - missing, n, least)) and 100 * most >= PERCENT * n)
     return [out]
 
 
@@ -247,7 +250,8 @@ def _links_across(spark: SparkSession, sets: DataFrame, classes: DataFrame) -> D
     group of the other one, once for all of its members.
     """
     sizes = classes.groupBy("class").agg(F.count("*").alias("n"))
-    keyed = sets.select("doc_id", F.get("signature", F.lit(0)).alias("group"))
+    band = F.floor(F.log("size") / math.log(100 / PERCENT))  # only sets of like size can link
+    keyed = sets.select("doc_id", F.xxhash64(F.get("signature", F.lit(0)), band).alias("group"))
     groups = keyed.groupBy("group").agg(F.ceil(F.count("*") / GROUP).alias("chunks"))
     placed = _saved(spark, classes.join(sizes, "class").join(keyed.join(groups, "group"), "doc_id").select(
         "doc_id", F.struct("n", "class").alias("class"), "group", F.pmod(F.xxhash64("doc_id"), "chunks").alias("nth")), "placed")
@@ -258,7 +262,7 @@ def _links_across(spark: SparkSession, sets: DataFrame, classes: DataFrame) -> D
     offers = first.join(several, "key").where("class != least").groupBy("key", "group", "nth").agg(F.max("class").alias("class"))
     pairs = asking.join(offers, "key").where("own < class").select("doc_id", "group", "nth").distinct()
     unions = placed.join(sets.select("doc_id", "sketch", "size"), "doc_id").groupBy("group", "nth").applyInArrow(
-        _union_sketch, "group long, nth long, union binary, least long")
+        _union_sketch, "group long, nth long, union binary, least long, most long")
     known = pairs.join(unions, ["group", "nth"]).join(sets.select("doc_id", "sketch", "size"), "doc_id")
     asked = _saved(spark, append_columns(known, "may_link boolean", _may_link, "sketch").where("may_link")
                    .select("doc_id", "group", "nth"), "asked-groups")
