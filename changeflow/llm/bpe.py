@@ -35,7 +35,9 @@ from changeflow.llm.pieces import SPACED_PIECES
 #: How the rank files' tokenizers split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose positions form one block (a task's memory is about 40 bytes for each).
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 2_500_000
+#: zstandard level of what is shuffled
+LEVEL = 9
 #: part of the rows that carry positions
 POSITIONS = -1
 
@@ -49,7 +51,7 @@ def token_bytes(rank_file: str) -> dict[int, bytes]:
 
 def _pack(*arrays: np.ndarray) -> bytes:
     """Compress integer arrays, all first bytes together, then all second bytes, and so on."""
-    packer, out = zstandard.ZstdCompressor(level=3), []
+    packer, out = zstandard.ZstdCompressor(level=LEVEL), []
     for values in arrays:
         planes = np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(-1, 4).T
         frame = packer.compress(planes.tobytes())
@@ -68,16 +70,21 @@ def _unpack(packed: bytes) -> list[np.ndarray]:
 
 
 def _block_rows(block: int, words: list[str], docs: list[tuple[int | None, np.ndarray]], parts: int) -> pa.RecordBatch:
-    raw = [word.encode() for word in words]
+    positions = np.concatenate([own for _, own in docs])
+    # frequent words get small numbers, which pack well
+    by_count = np.argsort(-np.bincount(positions, minlength=len(words)), kind="stable")
+    number = np.empty(len(words), np.uint32)
+    number[by_count] = np.arange(len(words), dtype=np.uint32)
+    raw = [words[i].encode() for i in by_count.tolist()]
     part = np.fromiter((crc32(word) % parts for word in raw), np.int64, len(raw))
     order = np.argsort(part, kind="stable")
     present, firsts = np.unique(part[order], return_index=True)
     rows = [{"block": block, "part": POSITIONS, "doc_ids": [doc_id for doc_id, _ in docs], "packed": _pack(
-        part, np.array([len(own) for _, own in docs]), np.concatenate([own for _, own in docs])), "words": None}]
+        part, np.array([len(own) for _, own in docs]), number[positions]), "words": None}]
     for name, own in zip(present.tolist(), np.split(order, firsts[1:]), strict=True):
         chosen = [raw[i] for i in own]
         rows.append({"block": block, "part": name, "doc_ids": None, "packed": _pack(np.array([len(w) for w in chosen])),
-                     "words": zstandard.compress(b"".join(chosen))})
+                     "words": zstandard.compress(b"".join(chosen), LEVEL)})
     return pa.RecordBatch.from_pylist(rows, pa.schema(BLOCK_FIELDS))
 
 

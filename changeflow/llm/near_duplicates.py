@@ -255,12 +255,14 @@ def _links_across(spark: SparkSession, sets: DataFrame, classes: DataFrame) -> D
     groups = keyed.groupBy("group").agg(F.ceil(F.count("*") / GROUP).alias("chunks"))
     placed = _saved(spark, classes.join(sizes, "class").join(keyed.join(groups, "group"), "doc_id").select(
         "doc_id", F.struct("n", "class").alias("class"), "group", F.pmod(F.xxhash64("doc_id"), "chunks").alias("nth")), "placed")
-    first = sets.select("doc_id", F.explode("first").alias("key")).join(placed, "doc_id")
+    first = sets.select("doc_id", "size", F.explode("first").alias("key")).join(placed, "doc_id")
     # only shingles that lead to other classes matter
     several = first.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
-    asking = first.join(several, "key").where("class != most").select("doc_id", F.col("class").alias("own"), "key")
-    offers = first.join(several, "key").where("class != least").groupBy("key", "group", "nth").agg(F.max("class").alias("class"))
-    pairs = asking.join(offers, "key").where("own < class").select("doc_id", "group", "nth").distinct()
+    asking = first.join(several, "key").where("class != most").select("doc_id", "size", F.col("class").alias("own"), "key")
+    offers = first.join(several, "key").where("class != least").groupBy("key", "group", "nth").agg(
+        F.max("class").alias("class"), F.min("size").alias("least"), F.max("size").alias("most"))
+    like_size = (100 * F.col("most") >= PERCENT * F.col("size")) & (PERCENT * F.col("least") <= 100 * F.col("size"))
+    pairs = asking.join(offers, "key").where(like_size & F.expr("own < class")).select("doc_id", "group", "nth").distinct()
     unions = placed.join(sets.select("doc_id", "sketch", "size"), "doc_id").groupBy("group", "nth").applyInArrow(
         _union_sketch, "group long, nth long, union binary, least long, most long")
     known = pairs.join(unions, ["group", "nth"]).join(sets.select("doc_id", "sketch", "size"), "doc_id")
