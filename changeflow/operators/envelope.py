@@ -59,8 +59,13 @@ KIND_REJECT = "reject"
 
 
 def parse_envelope_value(value: Column, schema: T.StructType = ENVELOPE) -> Column:
-    """Parse envelope text; a value that is not a JSON object sets the corrupt field."""
-    return F.from_json(value, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    """Parse envelope text; a value that is not a JSON object gives NULL or sets the corrupt field.
+
+    The parser itself stops at the end of an object, so text behind it is ruled out first.
+    """
+    whole = F.when(F.rtrim(value, F.lit(" \t\r\n")).endswith("}"), value)
+    return F.from_json(whole, schema, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
 
 
 def kind_of(value: Column, env: Column, topic: Column) -> Column:

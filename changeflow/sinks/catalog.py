@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DIMENSION_COLUMNS = "row_key STRING, family STRING, qualifier STRING, value STRING"
 
@@ -13,28 +14,25 @@ def _quote(name: str) -> str:
 
 def apply_lifecycle(spark: SparkSession, actions: DataFrame, dims_root: str, database: str,
                     catalog_root: str) -> list[tuple]:
-    """Apply ordered create/drop actions as catalog DDL.
+    """Bring the catalog to the state that ordered create/drop actions lead to.
 
-    Tables are external Parquet tables over ``dims_root/sink_table=<name>``, so a
-    drop removes the table from the catalog without deleting files.  ``IF NOT
-    EXISTS`` and ``IF EXISTS`` make a rerun a no-op.  The action list is as large
-    as the rule feed, so it is brought to the driver, where DDL runs.
+    Only the last action of each sink table counts, so the driver sees one row per
+    table however long the history of rules is.  Tables are external Parquet
+    tables over ``dims_root/sink_table=<name>``: a drop leaves the files, and a run
+    into a new folder moves the table there.  Returns the actions applied.
     """
-    from changeflow.operators.joins import MAX_BROADCAST_ROWS
-
-    rows = actions.orderBy("step").select("step", "action", "sink_table").limit(MAX_BROADCAST_ROWS + 1).collect()
-    if len(rows) > MAX_BROADCAST_ROWS:
-        raise ValueError("more table lifecycle actions than a rule feed can produce; refusing to run DDL")
+    last = (actions.where("sink_table is not null").groupBy("sink_table")
+            .agg(F.max(F.struct("step", "action")).alias("last")).select("last.*", "sink_table"))
+    rows = last.orderBy("step").toLocalIterator()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{catalog_root}'")
     done = []
     for row in rows:
-        if row["sink_table"] is None:
-            continue
         table = f"{_quote(database)}.{_quote(row['sink_table'])}"
         if row["action"] == "create":
-            location = f"{dims_root}/sink_table={row['sink_table']}"
+            location = f"{dims_root}/sink_table={row['sink_table']}".replace("\\", "\\\\").replace("'", "\\'")
             spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({DIMENSION_COLUMNS}) USING parquet "
                       f"LOCATION '{location}'")
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
         else:
             spark.sql(f"DROP TABLE IF EXISTS {table}")
         done.append((row["step"], row["action"], row["sink_table"]))

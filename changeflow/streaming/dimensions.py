@@ -39,10 +39,10 @@ def cell_store(spark: SparkSession, root: str) -> BatchStore:
 
 
 def pinned_rules(rules: DataFrame) -> DataFrame:
-    """Read the rules once and keep them on the driver (size-checked) for every batch."""
+    """The rules as read once and kept for every batch; large rule tables are read and joined by each batch."""
     rows = rules.limit(MAX_BROADCAST_ROWS + 1).collect()
     if len(rows) > MAX_BROADCAST_ROWS:
-        raise ValueError("rule table too large to pin for a streaming job")
+        return rules
     return F.broadcast(rules.sparkSession.createDataFrame(rows, rules.schema))
 
 

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeflow.functions.decimals import decode_decimal, unscaled_from_base64
+from changeflow.operators.envelope import parse_envelopes
 from changeflow.plans import audit, cdc, config, dimensions, jobs, routing
+from changeflow.sinks.catalog import apply_lifecycle
 from tests.conftest import rule_image, rows_of
 
 TM_RULE = ("base_trademark", "dim_base_trademark", "id,tm_name")
@@ -256,10 +258,36 @@ def test_capture_filter_is_anchored_and_case_sensitive(spark, feed):
 def test_decimal_limits(spark):
     import base64
 
-    big = base64.b64encode((1).to_bytes(16, "big")).decode()
+    padded = base64.b64encode((12345).to_bytes(20, "big")).decode()
+    negative = base64.b64encode((-12345).to_bytes(20, "big", signed=True)).decode()
+    big = base64.b64encode((10 ** 39).to_bytes(17, "big")).decode()
     row = spark.range(1).select(decode_decimal(F.lit(big)).alias("big"), decode_decimal(F.lit("")).alias("empty"),
+                                decode_decimal(F.lit(padded)).alias("padded"),
+                                decode_decimal(F.lit(negative)).alias("negative"),
                                 decode_decimal(F.lit(None).cast("string")).alias("none")).first()
     assert row["big"] is None and row["empty"] is None and row["none"] is None
+    assert row["padded"] == Decimal("123.45") and row["negative"] == Decimal("-123.45")
+
+
+def test_only_json_objects_are_changes(spark):
+    good = '{"op":"c","after":{"id":1}}'
+    values = [good, good + " \n", good + " garbage", good.replace('"', "'"), f"[{good}]", good[:-1]]  # made up
+    rows = spark.createDataFrame([(i, "t", v) for i, v in enumerate(values)], "i int, topic string, value string")
+    kinds = {r.i: r.kind for r in parse_envelopes(rows).collect()}
+    assert kinds == {0: "change", 1: "change", 2: "reject", 3: "reject", 4: "reject", 5: "reject"}
+
+
+def test_lifecycle_follows_the_last_action_and_the_latest_folder(spark, tmp_path):
+    actions = spark.createDataFrame([(1, "create", "a"), (2, "drop", "a"), (3, "create", "c"), (4, "create", "b"),
+                                     *((i, "create", "b") for i in range(5, 20_010))],
+                                    "step long, action string, sink_table string")
+    for run in ("first", "second"):
+        done = apply_lifecycle(spark, actions, f"{tmp_path}/it's {run}", "lifecycle_test", f"{tmp_path}/catalog")
+    assert done == [(2, "drop", "a"), (3, "create", "c"), (20_009, "create", "b")]
+    assert {t.name for t in spark.catalog.listTables("lifecycle_test")} == {"b", "c"}
+    described = spark.sql("DESCRIBE EXTENDED lifecycle_test.b").where("col_name = 'Location'").first()["data_type"]
+    assert described.endswith("second/sink_table=b")
+    spark.sql("DROP DATABASE lifecycle_test CASCADE")
 
 
 def test_typed_cart_view_converts_or_nulls(spark, feed):
