@@ -158,8 +158,8 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
                             [pa.array(v, pa.int64()) for v in zip(*rows, strict=True)],
                             ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    # one file a task: a file is as large as an input split
-    return manifest.repartition("file").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # about one file a task; without a number, adaptive execution would join the few rows in one task
+    return manifest.repartition(max(1, manifest.count()), "file").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_digests(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
