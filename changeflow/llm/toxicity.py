@@ -14,7 +14,6 @@ are scored alike.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.arrow import append_columns
+from changeflow.session import fresh_dir
 
 LETTERS = re.compile(r"[^\W\d_]+")
 STEM = 5
@@ -51,28 +51,24 @@ class WordModel:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def _incidence(texts: list[set[str]], index: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of the ones in the text-word matrix."""
-    found = [[index[w] for w in words if w in index] for words in texts]
-    return np.repeat(np.arange(len(texts)), [len(f) for f in found]), np.array([i for f in found for i in f], np.int64)
+Incidence = tuple[np.ndarray, np.ndarray]
 
 
-def fit_positive_unlabelled(positive: list[set[str]], unlabelled: list[set[str]], prior: float,
-                            least_texts: int = 5, most_words: int = 20_000, steps: int = 400,
-                            rate: float = 0.1, decay: float = 1e-4) -> WordModel:
+def _incidence(texts: list[bytes]) -> Incidence:
+    """Rows and columns of the ones in the text-word matrix; a text is given by its packed word numbers."""
+    sizes = [len(words) // 4 for words in texts]
+    return np.repeat(np.arange(len(texts)), sizes), np.frombuffer(b"".join(texts), "<i4").astype(np.int64)
+
+
+def fit_positive_unlabelled(names: list[str], positive: list[bytes], unlabelled: list[bytes], prior: float,
+                            steps: int = 400, rate: float = 0.1, decay: float = 1e-4) -> WordModel:
     """Minimise the non-negative PU risk with logistic loss by full-batch Adam steps.
 
-    Texts are given by their features.  A feature needs ``least_texts`` training
-    texts; of those, the ``most_words`` whose share differs most between the two
-    samples are used.
+    Texts are given by the places in ``names`` of their features, as packed
+    little-endian 32-bit numbers.
     """
-    p_count, u_count = (Counter(w for found in texts for w in found) for texts in (positive, unlabelled))
+    (pr, pc), (ur, uc) = _incidence(positive), _incidence(unlabelled)
     n_p, n_u = max(1, len(positive)), max(1, len(unlabelled))
-    gain = {w: abs(p_count[w] / n_p - u_count[w] / n_u) / np.sqrt((p_count[w] + u_count[w]) / (n_p + n_u))
-            for w in p_count.keys() | u_count.keys() if p_count[w] + u_count[w] >= least_texts}
-    names = sorted(gain, key=lambda w: (-gain[w], w))[:most_words]
-    index = {w: i for i, w in enumerate(names)}
-    (pr, pc), (ur, uc) = _incidence(positive, index), _incidence(unlabelled, index)
     theta = np.zeros(len(names) + 1)
     theta[-1] = np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))
     first, second = np.zeros_like(theta), np.zeros_like(theta)
@@ -96,12 +92,26 @@ def fit_positive_unlabelled(positive: list[set[str]], unlabelled: list[set[str]]
     return WordModel({w: float(x) for w, x in zip(names, theta, strict=False)}, float(theta[-1]))
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, most_positive: int = 6_000,
-                         most_unlabelled: int = 14_000) -> WordModel:
+def _telling_features(sample: DataFrame, least_texts: int, most_features: int) -> list[str]:
+    """The features whose share differs most between the two samples, among those of ``least_texts`` texts."""
+    sizes = {r.positive: r.n for r in sample.groupBy("positive").agg(F.count("*").alias("n")).collect()}
+    n_p, n_u = (max(1, sizes.get(side, 0)) for side in (True, False))
+    counts = sample.select("positive", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count_if("positive").alias("p"), F.count_if(~F.col("positive")).alias("u"))
+    both = F.col("p") + F.col("u")
+    gain = F.abs(F.col("p") / n_p - F.col("u") / n_u) / F.sqrt(both / (n_p + n_u))
+    best = counts.where(both >= least_texts).orderBy(gain.desc(), "feature").limit(most_features)
+    return [r.feature for r in best.select("feature").collect()]
+
+
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, most_positive: int = 6_000, most_unlabelled: int = 14_000,
+                         least_texts: int = 5, most_features: int = 20_000) -> WordModel:
     """Fit on at most ``most_positive`` toxic and ``most_unlabelled`` other texts, picked by hash.
 
     ``labels`` (``doc_id, toxic``) says which texts are confirmed toxic and how
-    common they are; the unlabelled sample is drawn from all of its rows.
+    common they are; the unlabelled sample is drawn from all of its rows.  Spark
+    counts the features and picks the ``most_features`` most telling ones, so the
+    numbers fitted here are bounded whatever the texts hold.
     """
     known = labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").cast("long"), "toxic")
     prior = known.agg(F.avg("toxic")).first()[0]
@@ -112,10 +122,17 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, most_positive: int
     other = known.orderBy(F.xxhash64("doc_id")).limit(most_unlabelled).select("doc_id", F.lit(False).alias("positive"))
     chosen = F.broadcast(toxic.unionByName(other))  # bounded by the two sample sizes
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id").select("positive", "text")
-    rows = append_columns(texts, "features array<string>", lambda rows: [
-        [sorted(features_of(text)) for text in rows.column("text").to_pylist()]]).select("positive", "features").collect()
-    return fit_positive_unlabelled([set(r.features) for r in rows if r.positive],
-                                   [set(r.features) for r in rows if not r.positive], prior)
+    path = fresh_dir(docs.sparkSession, "toxicity-sample")
+    append_columns(texts, "features array<string>", lambda rows: [
+        [sorted(features_of(text)) for text in rows.column("text").to_pylist()]]).write.parquet(path)
+    sample = docs.sparkSession.read.parquet(path).select("positive", "text", "features")
+    names = _telling_features(sample, least_texts, most_features)
+    index = {w: i for i, w in enumerate(names)}
+    rows = append_columns(sample, "numbers binary", lambda rows: [
+        [np.array([index[w] for w in own if w in index], "<i4").tobytes() for own in rows.column("features").to_pylist()]
+    ]).select("positive", "numbers").collect()
+    return fit_positive_unlabelled(names, [r.numbers for r in rows if r.positive],
+                                   [r.numbers for r in rows if not r.positive], prior)
 
 
 def score_toxicity(spark: SparkSession, docs: DataFrame, model: WordModel) -> DataFrame:
