@@ -26,7 +26,6 @@ from changeflow.functions.images import TEXT_MAP
 from changeflow.functions.parsing import with_parsed
 from changeflow.functions.position import file_number, position
 
-CORRUPT = "_corrupt_value"
 
 SOURCE_FIELDS = T.StructType([
     T.StructField("ts_ms", T.StringType()),
@@ -45,7 +44,6 @@ ENVELOPE = T.StructType([
     T.StructField("op", T.StringType()),
     T.StructField("ts_ms", T.StringType()),
     T.StructField("historyRecord", T.StringType()),
-    T.StructField(CORRUPT, T.StringType()),
 ])
 
 CHANGE_OPS = ("r", "c", "u", "d")
@@ -59,19 +57,21 @@ KIND_REJECT = "reject"
 
 
 def parse_envelope_value(value: Column, schema: T.StructType = ENVELOPE) -> Column:
-    """Parse envelope text; a value that is not a JSON object gives NULL or sets the corrupt field.
+    """Parse envelope text; a value that is not one JSON object gives NULL.
 
-    The parser itself stops at the end of an object, so text behind it is ruled out first.
+    The parser stops at the end of a value, so the text is read as the only element
+    of a list: what stands behind the object then breaks the list.
     """
-    whole = F.when(F.rtrim(value, F.lit(" \t\r\n")).endswith("}"), value)
-    return F.from_json(whole, schema, {
-        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
+    whole = F.when(F.rtrim(value, F.lit(" \t\r\n")).endswith("}"), F.concat(F.lit("["), value, F.lit("]")))
+    parsed = F.from_json(whole, T.ArrayType(schema), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    # the lambda names the list, so that it is parsed once
+    return F.get(F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0])), 0)
 
 
 def kind_of(value: Column, env: Column, topic: Column) -> Column:
     """Message kind, decided in this order: tombstone, reject (not a JSON object), change,
     schema change (no op, has historyRecord), heartbeat (heartbeat topic), reject."""
-    is_object = env.isNotNull() & env[CORRUPT].isNull()
+    is_object = env.isNotNull()
     return (F.when(value.isNull(), F.lit(KIND_TOMBSTONE))
             .when(~is_object, F.lit(KIND_REJECT))
             .when(env["op"].isin(*CHANGE_OPS), F.lit(KIND_CHANGE))
@@ -104,7 +104,7 @@ def parse_envelopes(records: DataFrame, images: tuple[str, ...] = IMAGES) -> Dat
     out = parsed.select(
         *records.columns,
         kind_of(F.col("value"), e, F.col("topic")).alias("kind"),
-        (e.isNotNull() & e[CORRUPT].isNull()).alias("is_object"),
+        e.isNotNull().alias("is_object"),
         F.when(e["op"].isin(*CHANGE_OPS), e["op"]).alias("op"),
         src["db"].alias("db"),
         src["table"].alias("tbl"),

@@ -47,7 +47,8 @@ def route_live(changes: DataFrame, versions: DataFrame, how: str = "left") -> Da
     """Join each change to the rule version of its table in force at its position.
 
     A version is in force at position ``p`` when it started strictly before ``p``
-    and had not ended strictly before ``p``.  Versions of one source table never
+    and had not ended strictly before ``p``.  Snapshot rows see only the start-up
+    rules, whatever snapshot rows of the rule table say.  Versions of one source table never
     overlap, so each change matches at most one.  The equality on the table name
     makes this a broadcast hash join with a range condition, not a cross join.
     """
@@ -56,8 +57,9 @@ def route_live(changes: DataFrame, versions: DataFrame, how: str = "left") -> Da
         family_or_default(F.col("sink_family")).alias("family"), F.col("sink_row_key"),
         F.col("from_file"), F.col("from_pos"), F.col("from_at"), F.col("to_at"))
     v = small_side(v)
-    cond = ((changes["tbl"] == v["source_table"]) & (v["from_at"] < changes["seq"]) &
-            (v["to_at"].isNull() | (v["to_at"] >= changes["seq"])))
+    in_force = (v["from_at"] < changes["seq"]) & (v["to_at"].isNull() | (v["to_at"] >= changes["seq"]))
+    at_start = (v["from_at"]["rank"] == -1) & (v["to_at"].isNull() | (v["to_at"]["rank"] >= 0))
+    cond = (changes["tbl"] == v["source_table"]) & F.when(changes["seq"]["rank"] == 0, at_start).otherwise(in_force)
     return changes.join(v, cond, how)
 
 

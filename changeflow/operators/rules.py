@@ -189,8 +189,12 @@ def rule_versions(actions: DataFrame) -> DataFrame:
     A set starts a version unless it repeats the rule already in force; a version
     ends at the next set that starts a version or at the next removal.  Output:
     rule columns, ``from_file, from_pos, to_file, to_pos`` and the comparable
-    positions ``from_at`` and ``to_at`` (NULL while in force).
+    positions ``from_at`` and ``to_at`` (NULL while in force).  Start-up rules and
+    snapshot rule rows count as written at file 1, position 4.
     """
+    early = F.col("at")["rank"] <= 0
+    actions = (actions.withColumn("file_no", F.when(early, F.lit(STARTUP_FILE).cast("bigint")).otherwise(F.col("file_no")))
+               .withColumn("pos", F.when(early, F.lit(STARTUP_POS).cast("bigint")).otherwise(F.col("pos"))))
     w = Window.partitionBy("source_table").orderBy("ord")
     marked = (actions
               .withColumn("_prev_action", F.lag("action").over(w))

@@ -91,7 +91,7 @@ def audit_partition_counts(spark: SparkSession, base_dir: str, out_dir: str | No
     path = f"{out_dir or fresh_dir(spark, 'audit-partitions')}/audit"
     rows = audit_upserted(spark, base_dir).withColumn("dt", audit_date(F.col("ts")))
     write_table(rows, path, partition_by=["dt"])
-    a = read_table_at(spark, path)
+    a = read_table_at(spark, path, rows.schema)
     return a.groupBy("dt", "t_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("op") == "DELETE", F.lit(1))).alias("n_deletes"))

@@ -44,7 +44,7 @@ def cdc_classify(spark: SparkSession, base_dir: str, out_dir: str | None = None)
         *[F.when(F.col("kind") == KIND_SCHEMA, F.col(c)).alias(c) for c in ("db", "tbl", "file_no", "pos")],
     ).dropDuplicates(MESSAGE_KEY)
     write_table(classified, f"{out}/classified", partition_by=["kind"])
-    return read_table_at(spark, f"{out}/classified").select(*MESSAGE_KEY, "kind")
+    return read_table_at(spark, f"{out}/classified", classified.schema).select(*MESSAGE_KEY, "kind")
 
 
 DEFAULT_DATABASES = ["store"]
@@ -87,10 +87,10 @@ def cdc_tail_only(spark: SparkSession, base_dir: str, start: tuple[int, int] = (
     """Latest start mode: changes after a start position fixed on the first run.
 
     The start position is stored under ``state_dir`` (by default a folder of the
-    checkpoint root named after the source) on the first run and read back on
+    checkpoint root named after the source and ``start``) on the first run and read back on
     every later run, so a restart never moves it.
     """
-    state = state_dir or stable_dir(spark, "cdc-tail-only", base_dir)
+    state = state_dir or stable_dir(spark, f"cdc-tail-only-{start[0]}-{start[1]}", base_dir)
     file_no, pos = fixed_start_position(spark, state, start)
     ch = changes(spark, base_dir, ops=("c", "u", "d"), columns=["op", "file_no", "pos"])
     after = F.struct("file_no", "pos") > F.struct(F.lit(file_no).cast("bigint"), F.lit(pos).cast("bigint"))
@@ -233,7 +233,7 @@ def source_time_local(spark: SparkSession, base_dir: str, zone: str = "Asia/Shan
 
 def cart_changes_typed(spark: SparkSession, base_dir: str, scale: int = 2) -> DataFrame:
     """Typed cart changes: wire strings, base64 decimals and epoch times converted."""
-    ch = changes(spark, base_dir, columns=["op", "tbl", "before", "after"]).where(F.col("tbl") == "cart_info")
+    ch = changes(spark, base_dir, columns=["op", "before", "after"], where=F.col("tbl") == "cart_info")
     img = image_of_change()
 
     def g(name):

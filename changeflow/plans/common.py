@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from changeflow.operators.envelope import CHANGE_OPS, IMAGES, MESSAGE_KEY, parse_envelopes, row_changes
 from changeflow.operators.rules import parse_rule_feed, rule_actions, rule_changes, rule_versions
@@ -21,14 +21,16 @@ def parsed_records(spark: SparkSession, base_dir: str, images: tuple[str, ...] =
 
 
 def changes(spark: SparkSession, base_dir: str, ops: tuple[str, ...] = CHANGE_OPS,
-            columns: list[str] | None = None, distinct: bool = True) -> DataFrame:
+            columns: list[str] | None = None, distinct: bool = True, where: Column | None = None) -> DataFrame:
     """Row changes with the given ops; with ``distinct``, one row per message id.
 
     ``columns`` limits what is carried through the de-duplicating shuffle and
-    which images are parsed at all.
+    which images are parsed at all; ``where`` is applied before that shuffle.
     """
     images = IMAGES if columns is None else tuple(i for i in IMAGES if i in columns)
     df = row_changes(parsed_records(spark, base_dir, images), ops)
+    if where is not None:
+        df = df.where(where)
     if columns is not None:
         keep = list(dict.fromkeys(MESSAGE_KEY + columns))
         df = df.select(*keep)

@@ -12,12 +12,12 @@ from changeflow.plans.common import rule_feed, versions
 from changeflow.session import fresh_dir
 from changeflow.sinks.catalog import apply_lifecycle
 from changeflow.sinks.tables import read_table_at, write_table
-from changeflow.sources.tables import read_table
+from changeflow.sources.tables import read_rules
 
 
 def config_bootstrap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Start-up rules, normalised; execution fails if a source table has two rules."""
-    return bootstrap_rules(read_table(spark, base_dir, "dim_rules"))
+    return bootstrap_rules(read_rules(spark, base_dir))
 
 
 def rule_feed_parse(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,7 +62,7 @@ def config_lifecycle(spark: SparkSession, base_dir: str, out_dir: str | None = N
     actions = lifecycle_actions(rule_changes(rule_feed(spark, base_dir))).select(
         "step", "action", "sink_table", "file_no", "pos")
     write_table(actions, f"{out}/actions")
-    done = read_table_at(spark, f"{out}/actions")
+    done = read_table_at(spark, f"{out}/actions", actions.schema)
     apply_lifecycle(spark, done, f"{out}/dimensions", database, f"{out}/catalog")
     return done
 

@@ -21,6 +21,7 @@ from changeflow.plans.common import rule_feed, utc, versions
 from changeflow.session import fresh_dir
 from changeflow.sinks.catalog import apply_lifecycle
 from changeflow.sinks.manifest import FileManifest
+from changeflow.sinks.tables import read_table_at
 from changeflow.sinks.topics import FileTopic
 from changeflow.sources.tables import read_table
 from changeflow.streaming.audit import read_audit, run_audit_stream
@@ -66,10 +67,9 @@ def run_dim_sync(spark: SparkSession, base_dir: str, out_root: str, database: st
     cells = latest_cells(cell_writes(routed.where(F.col("sink_table").isNotNull())))
     visible = as_cell_view(hide_before(cells, small_side(drops), ["sink_table"], "dropped_at"))
     dims = f"{out_root}/dimensions"
-    visible.repartition("sink_table").write.mode("overwrite").partitionBy("sink_table").parquet(dims)
+    visible.hint("rebalance", "sink_table").write.mode("overwrite").partitionBy("sink_table").parquet(dims)
     apply_lifecycle(spark, actions, dims, database or "changeflow_dims", f"{out_root}/catalog")
-    return spark.read.option("basePath", dims).parquet(dims).select(
-        "sink_table", "row_key", "family", "qualifier", "value")
+    return read_table_at(spark, dims, visible.schema)
 
 
 def dim_sync_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ WITH msg AS (
     FROM routed, UNNEST(json_keys(after)) AS t(k)
     WHERE row_key IS NOT NULL
 ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY sink_table, row_key, family, qualifier
+    SELECT *, row_number() OVER (PARTITION BY sink_table, row_key, qualifier
                                  ORDER BY rnk DESC, file_no DESC, pos DESC, rw DESC) AS rn
     FROM cells
 )

@@ -34,7 +34,7 @@ def log_incremental(spark: SparkSession, base_dir: str, manifest_dir: str | None
     path = f"{root}/reads/v{manifest.next_unit()}"
     write_table(reads, path)
     manifest.advance(pending)
-    return read_table_at(spark, path)
+    return read_table_at(spark, path, reads.schema)
 
 
 def log_ship_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,8 +69,9 @@ def log_parse(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     out = out_dir or fresh_dir(spark, "log-parse")
     lines = read_table(spark, base_dir, "log_lines").dropDuplicates(["file_path", "line_no"])
     p = parse_log_lines(lines).withColumn("line", F.when(~F.col("ok"), F.col("line")))
-    write_table(p.drop("written_at"), f"{out}/parsed", partition_by=["ok"])
-    return read_table_at(spark, f"{out}/parsed").where(F.col("ok") == "true").select(*EVENT_COLUMNS)
+    parsed = p.drop("written_at")
+    write_table(parsed, f"{out}/parsed", partition_by=["ok"])
+    return read_table_at(spark, f"{out}/parsed", parsed.schema).where("ok").select(*EVENT_COLUMNS)
 
 
 def log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

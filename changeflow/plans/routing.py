@@ -51,7 +51,7 @@ def row_key_rejects(spark: SparkSession, base_dir: str, out_dir: str | None = No
     rejects = routed.where(F.col("key_status") != "ok").select(
         *MESSAGE_KEY, "sink_table", "sink_row_key", F.col("key_status").alias("reason"), "after")
     write_table(rejects, f"{out}/row_key_rejects")
-    return read_table_at(spark, f"{out}/row_key_rejects").drop("after")
+    return read_table_at(spark, f"{out}/row_key_rejects", rejects.schema).drop("after")
 
 
 def rule_version_usage(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -14,6 +15,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def read_table_at(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table, discovering partition columns under ``path``."""
-    return spark.read.option("basePath", path).parquet(path)
+def read_table_at(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet table with the schema it was written with, partition columns included.
+
+    A declared schema keeps a partition value such as ``001`` as text, and an empty table readable.
+    """
+    return spark.read.schema(schema).option("basePath", path).parquet(path).select(schema.names)

@@ -46,16 +46,24 @@ class FileTopic:
         return F.when(key.isNull(), F.pmod(F.spark_partition_id(), F.lit(self.partitions))).otherwise(
             F.pmod(F.xxhash64(key), F.lit(self.partitions))).cast("int")
 
-    def publish(self, df: DataFrame, unit: str, base_offset: int = 0,
-                headers: Column | None = None) -> None:
+    def _first_offset(self, unit: str) -> int:
+        """Where a unit's offsets begin: where they began before, or behind all other units."""
+        own = F.col("unit") == unit
+        known = self.read().agg(F.min(F.when(own, F.col("koffset"))).alias("again"),
+                                F.max(F.when(~own, F.col("koffset"))).alias("last")).first()
+        if known.again is not None:
+            return known.again
+        return 0 if known.last is None else known.last + 1
+
+    def publish(self, df: DataFrame, unit: str, headers: Column | None = None) -> None:
         """Publish ``key``/``value`` rows as unit ``unit``; a repeated unit replaces its messages.
 
-        Offsets are increasing and unique within the unit (not dense), starting
-        above ``base_offset``.
+        Offsets are increasing and unique (not dense) and go on behind those of
+        earlier units; a repeated unit starts where it started before.
         """
         rows = df.select(
             F.lit(self.name).alias("topic"), self._partition_of(F.col("key")).alias("kpartition"),
-            (F.lit(base_offset) + F.monotonically_increasing_id()).alias("koffset"),
+            (F.lit(self._first_offset(unit)) + F.monotonically_increasing_id()).alias("koffset"),
             F.current_timestamp().alias("ktime"), F.col("key").cast("string").alias("key"),
             F.col("value").cast("string").alias("value"),
             (headers if headers is not None else F.lit(None).cast("map<string,string>")).alias("headers"))

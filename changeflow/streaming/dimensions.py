@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.operators.dimensions import CELL_KEY, as_cell_view, cell_writes, latest_cells
+from changeflow.operators.dimensions import CELL_COLUMNS, as_cell_view, cell_writes, latest_cells
 from changeflow.operators.envelope import parse_envelopes, row_changes
 from changeflow.operators.joins import MAX_BROADCAST_ROWS
 from changeflow.operators.routing import route_static, with_row_key
@@ -23,19 +23,12 @@ from changeflow.streaming.runner import drain
 
 SEQ = T.StructType([T.StructField("rank", T.IntegerType()), T.StructField("file_no", T.LongType()),
                     T.StructField("pos", T.LongType()), T.StructField("row", T.IntegerType())])
-CELL_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CELL_KEY] +
-                           [T.StructField("value", T.StringType()), T.StructField("seq", SEQ)])
-
-
-def merge_cells(df: DataFrame) -> DataFrame:
-    """Latest cell by position across batches (JSON null stays NULL in ``value``)."""
-    return df.groupBy(*CELL_KEY).agg(F.max_by(F.struct("value", "seq"), "seq").alias("_w")).select(
-        *CELL_KEY, F.col("_w")["value"].alias("value"), F.col("_w")["seq"].alias("seq"))
+CELL_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CELL_COLUMNS] + [T.StructField("seq", SEQ)])
 
 
 def cell_store(spark: SparkSession, root: str) -> BatchStore:
     """Latest cells with positions, one folder per batch, merged by position when read."""
-    return BatchStore(spark, root, CELL_SCHEMA, merge_cells)
+    return BatchStore(spark, root, CELL_SCHEMA, latest_cells)
 
 
 def pinned_rules(rules: DataFrame) -> DataFrame:
@@ -82,6 +75,6 @@ def read_cells(spark: SparkSession, store_root: str) -> DataFrame:
 def read_cells_with_positions(spark: SparkSession, store_root: str) -> DataFrame:
     """Merged cells with the binlog position that wrote each one."""
     cells = cell_store(spark, store_root).read()
-    return cells.select(*CELL_KEY, F.coalesce("value", F.lit("null")).alias("value"),
+    return cells.select(*CELL_COLUMNS[:4], F.coalesce("value", F.lit("null")).alias("value"),
                         F.col("seq")["file_no"].alias("file_no"), F.col("seq")["pos"].alias("pos"),
                         F.col("seq")["row"].alias("row"))

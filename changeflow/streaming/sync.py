@@ -152,6 +152,6 @@ def write_dimensions(spark: SparkSession, root: str) -> str:
     a dropped table is left as it was, hidden by the drop.
     """
     path = f"{root}/dimensions"
-    (read_sync_cells(spark, root).repartition("sink_table").write.mode("overwrite")
+    (read_sync_cells(spark, root).hint("rebalance", "sink_table").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("sink_table").parquet(path))
     return path

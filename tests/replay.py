@@ -112,8 +112,10 @@ def rule_steps(change):
 
 
 def rules_at(base_dir: str, seq) -> dict:
-    """Rules in force after every rule change positioned strictly before ``seq``."""
+    """Rules in force after every rule change positioned strictly before ``seq``; snapshot rows see the start-up rules."""
     state = dict(startup_rules(base_dir))
+    if seq[0] == 0:
+        return state
     for ch in rule_changes(base_dir):
         if ch["seq"] >= seq:
             break

@@ -12,6 +12,8 @@ from changeflow.functions.decimals import decode_decimal, unscaled_from_base64
 from changeflow.operators.envelope import parse_envelopes
 from changeflow.plans import audit, cdc, config, dimensions, jobs, routing
 from changeflow.sinks.catalog import apply_lifecycle
+from changeflow.sinks.tables import read_table_at, write_table
+from changeflow.sinks.topics import FileTopic
 from tests.conftest import rule_image, rows_of
 
 TM_RULE = ("base_trademark", "dim_base_trademark", "id,tm_name")
@@ -110,7 +112,7 @@ def test_rules_in_force_at_the_end(spark, feed):
 def test_rule_versions(spark, feed):
     base = rule_change_feed(feed)
     got = rows_of(config.config_history(spark, base), "source_table", "sink_table", "from_pos", "to_pos")
-    assert got == [("t1", "dim_a", 10, 30), ("t1", "dim_a2", 30, None), ("t2", "dim_b", 20, 40)]
+    assert got == [("t1", "dim_a", 4, 30), ("t1", "dim_a2", 30, None), ("t2", "dim_b", 20, 40)]
 
 
 def test_live_routing_follows_rule_positions(spark, feed):
@@ -304,3 +306,61 @@ def test_typed_cart_view_converts_or_nulls(spark, feed):
     assert first["sku_name"] == " 星澜　旗舰版 " and first["operate_time"] is None
     assert first["create_time"].year == 2026
     assert second["user_id"] is None and second["cart_price"] is None
+
+
+def test_only_one_json_object_is_a_change(spark, feed):
+    # deliberately odd messages, made up for the test
+    change = '{"op":"c","after":{"id":1},"source":{"table":"a","file":"f.1","pos":1,"row":0}}'
+    values = [change, change + " ", change + " " + change, change + "," + change, change + "]", change + " x}", f"[{change}]",
+              '{"op":"c","after":"text"}', '{"op":"c"', "{'op':'c'}", "7", ""]
+    offsets = [feed.message(value) for value in values]
+    kinds = {r["koffset"]: r["kind"] for r in cdc.cdc_classify(spark, feed_with_rules(feed)).collect()}
+    assert [kinds[o] for o in offsets] == ["change"] * 2 + ["reject"] * 5 + ["change"] + ["reject"] * 4
+
+
+def feed_with_rules(feed):
+    feed.rule("a", "dim_a")
+    return feed.write()
+
+
+def test_start_up_rules_may_be_spelled_in_camel_case(spark, feed):
+    base = feed_with_rules(feed)
+    rules = spark.createDataFrame([("a", "dim_a", "id,", None, "id")],
+                                  "sourceTable string, sinkTable string, sinkColumns string, sinkFamily string, sinkRowKey string")
+    rules.write.mode("overwrite").parquet(f"{base}/dim_rules.parquet")
+    assert rows_of(config.config_bootstrap(spark, base), "source_table", "columns", "sink_family") == [("a", ["id"], "info")]
+
+
+def test_latest_write_wins_over_another_family(spark, feed):
+    feed.rule("a", "dim", family="old")
+    feed.rule("b", "dim", family="new")
+    feed.change("c", "a", 10, after={"id": 1, "v": "x"})
+    feed.change("c", "b", 20, after={"id": 1, "v": "y"})
+    base = feed.write()
+    assert rows_of(dimensions.dim_sync_cells(spark, base), "qualifier", "family", "value") == [("id", "new", "1"), ("v", "new", "y")]
+    assert dimensions.dim_row_map(spark, base).first()["cells"] == {"id": "1", "v": "y"}
+
+
+def test_snapshot_rows_see_only_start_up_rules(spark, feed):
+    feed.rule("a", "dim_start")
+    feed.rule_change("r", 4, after=rule_image("a", "dim_later"))
+    feed.rule_change("r", 4, after=rule_image("b", "dim_b"))
+    offsets = [feed.change(op, table, pos, after={"id": 1}) for op, table, pos in
+               (("r", "a", 9), ("r", "b", 9), ("c", "a", 10), ("c", "b", 10))]
+    got = {r["koffset"]: r["sink_table"] for r in routing.route_live(spark, feed.write()).collect()}
+    assert [got[o] for o in offsets] == ["dim_start", None, "dim_later", "dim_b"]
+
+
+def test_offsets_go_on_between_publishes(spark, tmp_path):
+    topic = FileTopic(spark, str(tmp_path / "topic"), "t")
+    rows = spark.createDataFrame([("k", str(i)) for i in range(8)], "key string, value string")
+    for unit in ("1", "2", "2"):
+        topic.publish(rows, unit)
+    assert topic.read().dropDuplicates(["kpartition", "koffset"]).count() == 16
+
+
+def test_partition_values_and_empty_tables_read_back(spark, tmp_path):
+    rows = spark.createDataFrame([("x", "001")], "v string, p string")
+    for name, table, want in (("full", rows, [("x", "001")]), ("empty", rows.limit(0), [])):
+        write_table(table, str(tmp_path / name), partition_by=["p"])
+        assert rows_of(read_table_at(spark, str(tmp_path / name), rows.schema), "v", "p") == want
