@@ -105,7 +105,8 @@ def cdc_trim(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _distinct_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per source change (landing copies and re-captures merged), with copy counts."""
-    ch = changes(spark, base_dir, distinct=False)
+    ch = changes(spark, base_dir, distinct=False, columns=[
+        "ktime", "key", "db", "tbl", "op", "file_no", "pos", "row", "seq", "source_ts"])
     ident = change_identity()
     return ch.groupBy(*ident).agg(
         F.count(F.lit(1)).alias("copies"),

@@ -17,17 +17,13 @@ class FileManifest:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self) -> list[int]:
+    def _current_version(self) -> int:
         try:
             df = (self.spark.read.schema("done BOOLEAN, version BIGINT")
                   .option("basePath", f"{self.root}/committed").json(f"{self.root}/committed"))
         except AnalysisException:
-            return []
-        return sorted(r["version"] for r in df.collect())
-
-    def _current_version(self) -> int:
-        v = self._versions()
-        return v[-1] if v else 0
+            return 0
+        return df.agg(F.max("version")).first()[0] or 0
 
     def next_unit(self) -> str:
         return str(self._current_version() + 1)
