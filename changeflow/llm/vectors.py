@@ -44,12 +44,15 @@ def _unit(vectors: pa.Array) -> np.ndarray:
 
 
 def _pivots(distinct: DataFrame) -> dict[int, list[np.ndarray]]:
-    """Up to ``MOST_PIVOTS`` members of each label, picked by hash, about one for each ``BLOCK`` vectors."""
-    sizes = distinct.groupBy("label").count()
+    """Up to ``MOST_PIVOTS`` members of each label, picked by hash, about one for each ``BLOCK`` vectors.
+
+    The member with the smallest id is always a candidate, so that each label has a pivot.
+    """
+    sizes = distinct.groupBy("label").agg(F.count("*").alias("count"), F.min("vec_id").alias("first_id"))
     share = F.least(F.ceil(F.col("count") / BLOCK), F.lit(MOST_PIVOTS))
     # a label's members with the smallest hashes, kept small before the shuffle
-    picked = (distinct.join(sizes, "label")
-              .where(F.pmod(F.xxhash64("vec_id"), F.greatest(F.floor(F.col("count") / (4 * share)), F.lit(1))) == 0)
+    by_hash = F.pmod(F.xxhash64("vec_id"), F.greatest(F.floor(F.col("count") / (4 * share)), F.lit(1))) == 0
+    picked = (distinct.join(sizes, "label").where(by_hash | (F.col("vec_id") == F.col("first_id")))
               .groupBy("label").agg(F.slice(F.collect_list("vector"), 1, F.first(share).cast("int")).alias("vectors")))
     return {r["label"]: _unit(pa.array(r["vectors"])) for r in picked.collect()}
 

@@ -1,6 +1,7 @@
 """Vector links and connected components against brute force, and the pipeline on small rows."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from changeflow.llm import vectors
@@ -30,6 +31,17 @@ def test_vector_links_match_comparing_all_pairs(spark, monkeypatch):
     assert vectors.near_duplicate_vectors(spark, spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_label_without_sampled_pivots_is_compared(spark):
+    # of eight vectors, those with an even hash are sampled: here none
+    unsampled = F.pmod(F.xxhash64("id"), F.lit(2)) != 0
+    ids = [r.id for r in spark.range(100).where(unsampled).orderBy("id").limit(8).collect()]
+    rows = [(i, [float(n == k) for k in range(8)], 0) for n, i in enumerate(ids)]
+    rows[-1] = (ids[-1], [1.0, 0.1] + [0.0] * 6, 0)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in
+             vectors.near_duplicate_vectors(spark, spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: (0, i) for i in ids[1:-1]} | {ids[0]: (1, ids[0]), ids[-1]: (1, ids[0])}
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (None, 3), (1, 0)]
     found = dict(map(tuple, connected_components(spark, spark.createDataFrame(edges, "a long, b long")).collect()))
