@@ -26,9 +26,9 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "entropy")
 WINDOW = 20
-#: Strings worth a window scan: key characters, with a letter and a digit among the first ones.
-CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,19}[0-9])(?=[0-9+/_=-]{0,19}[A-Za-z])"
-             r"[A-Za-z0-9+/_=-]{20,}")
+#: Strings worth a window scan: key characters, with a letter and a digit anywhere among them.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])"
+             r"[A-Za-z0-9+/_=-]+")
 #: Character classes: their alphabet and the window entropy, in bits, from which a string counts as random.
 CLASSES = {"hex": ("0123456789abcdefABCDEF", 2.9),
            "key": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.8)}
