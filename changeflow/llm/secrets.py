@@ -5,8 +5,8 @@ hexadecimal runs.  Besides, every long string of key-like characters is scanned
 with a sliding window: the Shannon entropy of the window follows from the counts
 of its characters, which change by one character in and one out at each step.
 Strings whose densest window exceeds the limit of their character class are
-reported as ``entropy``, unless the allow-list explains them or a pattern has
-found them already.
+reported as ``entropy``, unless a pattern has found them already.  Windows that
+touch a part explained by the allow-list do not count; the rest of the string does.
 
 Positions are code points, ends are exclusive.  Null and empty texts have no
 spans.  Repeated rows are scanned alike; other columns pass through.
@@ -32,10 +32,11 @@ CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})(?=[A-Za-z+/_=-]*+[0
 #: Character classes: their alphabet and the window entropy, in bits, from which a string counts as random.
 CLASSES = {"hex": ("0123456789abcdefABCDEF", 2.9),
            "key": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.8)}
-#: Strings that look random and are no secrets.
-ALLOWED = (r"(?i)example|placeholder|sample|your[-_]|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
-           r"|/[a-z]+/[a-z]+/|(.)\1{7}")
-
+#: Parts of a string that look random and are no secrets: whole segments between ``/`` and ``=`` that
+#: hold a placeholder's word or one character eight times, or are a UUID; and names of folders.
+ALLOWED = (r"(?<![^/=])(?i:[^/=]*(?:example|placeholder|sample|your[-_])[^/=]*"
+           r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![^/=])|[^/=]*([^/=])\1{7}[^/=]*)"
+           r"|/[a-z]+/[a-z]+/")
 
 
 SPAN = "struct<start:int,nth:int,kind:string,end:int,value:string>"
@@ -72,7 +73,8 @@ def densest_window(value: Column, alphabet: str, window: int = WINDOW) -> Column
     """The highest Shannon entropy, in bits, of ``window`` neighbouring characters of a string.
 
     The state holds the count of each character in the window and the sum of
-    ``n * log2(n)`` over them; a step changes two counts.  Shorter strings give 0.
+    ``n * log2(n)`` over them; a step changes two counts.  Windows with a character
+    outside the alphabet do not count.  Shorter strings give 0.
     """
     codes = F.transform(F.split(value, ""), lambda c: F.position(c, F.lit(alphabet)))
     steps = F.transform(codes, lambda c, i: F.struct(
@@ -88,7 +90,8 @@ def densest_window(value: Column, alphabet: str, window: int = WINDOW) -> Column
             state["sum"] + _weight(came + 1) - _weight(came)
             + F.when(old >= 0, _weight(went - 1) - _weight(went)).otherwise(0.0))
         moved = F.transform(counts, lambda n, j: n + (j == new).cast("int") - (j == old).cast("int"))
-        entropy = F.when(x["i"] >= window - 1, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
+        others = F.get(counts, F.lit(0)) + (new == 0).cast("int") - (old == 0).cast("int")
+        entropy = F.when((x["i"] >= window - 1) & (others == 0), F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
         return F.struct(moved.alias("counts"), total.alias("sum"), F.greatest(state["best"], entropy).alias("best"))
 
     return F.aggregate(steps, start, step, lambda s: s["best"])
@@ -96,8 +99,9 @@ def densest_window(value: Column, alphabet: str, window: int = WINDOW) -> Column
 
 def _is_random(value: Column) -> Column:
     (hexes, hex_bits), (keys, key_bits) = CLASSES["hex"], CLASSES["key"]
-    return (~value.rlike(ALLOWED)) & F.when(value.rlike("^[0-9a-fA-F]+$"), densest_window(value, hexes) >= hex_bits
-                                            ).otherwise(densest_window(value, keys) >= key_bits)
+    unexplained = F.regexp_replace(value, ALLOWED, " ")
+    return F.when(value.rlike("^[0-9a-fA-F]+$"), densest_window(unexplained, hexes) >= hex_bits
+                  ).otherwise(densest_window(unexplained, keys) >= key_bits)
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
