@@ -11,7 +11,14 @@ Each data batch:
 3. writes, to its own batch folders: a profile of the batch (messages per
    table, kind and op), quarantined values, schema changes, changes without a
    rule, routed changes without a row key, and the latest cell per
-   ``(sink_table, row_key, family, qualifier)`` with its position.
+   ``(sink_table, row_key, family, qualifier)`` with its position;
+4. keeps its parsed changes, for rules that arrive later.
+
+After the data batches, rule changes that arrived late are applied: each earlier
+batch with changes of their source tables after their positions is routed again
+from its kept changes, and its cells, unrouted counts and row-key rejects are
+replaced.  The cell store must not be compacted, as replaced batches would no
+longer be read.
 
 Readers merge the cell batches by position and hide cells of a sink table
 written before that table's last drop; the catalog gets the create and drop
@@ -25,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from changeflow.functions.position import op_rank
 from changeflow.operators.dimensions import as_cell_view, cell_writes, hide_before, latest_cells
 from changeflow.operators.envelope import KIND_REJECT, KIND_SCHEMA, MESSAGE_KEY, parse_envelopes
 from changeflow.operators.joins import small_side
@@ -32,7 +40,7 @@ from changeflow.operators.routing import route_live, with_row_key
 from changeflow.operators.rules import lifecycle_actions, rule_actions, rule_changes, rule_versions
 from changeflow.sinks.batch_store import BatchStore
 from changeflow.sinks.catalog import apply_lifecycle
-from changeflow.streaming.dimensions import cell_store, pinned_rules
+from changeflow.streaming.dimensions import SEQ, cell_store, pinned_rules
 from changeflow.streaming.routing import rule_store
 from changeflow.streaming.runner import drain
 
@@ -55,6 +63,12 @@ KEYLESS_SCHEMA = T.StructType([
     T.StructField("koffset", T.LongType()), T.StructField("sink_table", T.StringType()),
     T.StructField("sink_row_key", T.StringType()), T.StructField("reason", T.StringType())])
 
+CHANGE_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("kpartition", T.IntegerType()),
+    T.StructField("koffset", T.LongType()), T.StructField("tbl", T.StringType()),
+    T.StructField("op", T.StringType()), T.StructField("after", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("seq", SEQ)])
+
 
 def _once_per_message(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(MESSAGE_KEY).drop("batch_id")
@@ -82,32 +96,102 @@ def side_stores(spark: SparkSession, root: str) -> dict[str, BatchStore]:
     }
 
 
-def _rules_for_batch(spark: SparkSession, root: str, batch_id: int):
-    """Rule batches a data batch routes with: fixed on the first attempt, reused on retries."""
-    path = f"{root}/batch_rules/batch_id={batch_id}"
+def change_store(spark: SparkSession, root: str) -> BatchStore:
+    """Parsed changes of each data batch, kept so that late rules can route them again."""
+    return BatchStore(spark, f"{root}/changes", CHANGE_SCHEMA, _once_per_message)
+
+
+def _read_upto(spark: SparkSession, path: str) -> int | None:
+    """The rule batch stored under ``path``, if any."""
     try:
         row = spark.read.schema("upto BIGINT").json(path).first()
     except AnalysisException:
-        row = None
-    rules = rule_store(spark, root)
-    if row is None:
-        upto = rules.batches().agg(F.max("batch_id")).first()[0]
-        upto = -1 if upto is None else int(upto)
-        spark.createDataFrame([(upto,)], "upto BIGINT").coalesce(1).write.mode("overwrite").json(path)
-    else:
-        upto = int(row["upto"])
-    return rules.batches().where(F.col("batch_id") <= upto).drop("batch_id")
+        return None
+    return None if row is None else int(row["upto"])
+
+
+def _write_upto(spark: SparkSession, path: str, upto: int) -> None:
+    spark.createDataFrame([(upto,)], "upto BIGINT").coalesce(1).write.mode("overwrite").json(path)
+
+
+def _newest_rules(spark: SparkSession, root: str) -> int:
+    """The last rule batch that has arrived, -1 before the first."""
+    upto = rule_store(spark, root).batches().agg(F.max("batch_id")).first()[0]
+    return -1 if upto is None else int(upto)
+
+
+def _versions(spark: SparkSession, root: str, boot: DataFrame, upto: int) -> DataFrame:
+    """Rule versions from the start-up rules and the rule batches up to one."""
+    seen = rule_store(spark, root).batches().where(F.col("batch_id") <= upto).drop("batch_id")
+    return rule_versions(rule_actions(boot, rule_changes(seen)))
+
+
+def _versions_for_batch(spark: SparkSession, root: str, boot: DataFrame, batch_id: int) -> DataFrame:
+    """Rule versions a data batch routes with: fixed on the first attempt, reused on retries."""
+    path = f"{root}/batch_rules/batch_id={batch_id}"
+    upto = _read_upto(spark, path)
+    if upto is None:
+        upto = _newest_rules(spark, root)
+        _write_upto(spark, path, upto)
+    return _versions(spark, root, boot, upto)
+
+
+def _write_routed(spark: SparkSession, root: str, changes: DataFrame, versions: DataFrame, batch_id: int) -> None:
+    """Route one batch's changes and write, or replace, what follows from their routes."""
+    sides = side_stores(spark, root)
+    routed = with_row_key(route_live(changes, versions, "left")).persist()
+    sides["unrouted"].write_batch(routed.where(F.col("sink_table").isNull()).groupBy("tbl", "op").agg(
+        F.count(F.lit(1)).alias("n")), batch_id)
+    sides["row_key_rejects"].write_batch(
+        routed.where(F.col("sink_table").isNotNull() & (F.col("key_status") != "ok"))
+        .withColumn("reason", F.col("key_status")), batch_id)
+    cell_store(spark, f"{root}/cells").write_batch(
+        latest_cells(cell_writes(routed.where(F.col("sink_table").isNotNull()))), batch_id)
+    routed.unpersist()
+
+
+def _batches_before_their_rules(spark: SparkSession, root: str, after: int, upto: int) -> list[int]:
+    """Data batches with changes that a rule change of later rule batches, ``after`` to ``upto``, governs."""
+    late = (rule_store(spark, root).batches(after).where((F.col("batch_id") <= upto) & (F.col("kind") == "change"))
+            .select(F.explode(F.array("before.source_table", "after.source_table")).alias("tbl"),
+                    F.struct(op_rank(F.col("op")).alias("rank"), "file_no", "pos", "row").alias("at"),
+                    F.col("batch_id").alias("rule_batch")))
+    try:
+        used = (spark.read.schema("upto BIGINT, batch_id BIGINT").option("basePath", f"{root}/batch_rules")
+                .json(f"{root}/batch_rules"))
+    except AnalysisException:
+        return []
+    last = change_store(spark, root).batches().groupBy("batch_id", "tbl").agg(F.max("seq").alias("last"))
+    found = (last.join(used, "batch_id", "left").join(late, "tbl")
+             .where((F.col("last") > F.col("at")) & (F.col("rule_batch") > F.coalesce("upto", F.lit(-1)))))
+    return sorted(r["batch_id"] for r in found.select("batch_id").distinct().collect())
+
+
+def apply_late_rules(spark: SparkSession, root: str, boot: DataFrame) -> None:
+    """Route earlier batches again where rules that arrived after them govern their changes.
+
+    A batch's rules are recorded after its outputs, and the whole pass last, so an
+    interrupted pass is repeated.
+    """
+    settled = _read_upto(spark, f"{root}/settled_rules")
+    settled, upto = -1 if settled is None else settled, _newest_rules(spark, root)
+    if upto <= settled:
+        return
+    versions, kept = _versions(spark, root, boot, upto), change_store(spark, root).batches()
+    for batch_id in _batches_before_their_rules(spark, root, settled, upto):
+        _write_routed(spark, root, kept.where(F.col("batch_id") == batch_id).drop("batch_id"), versions, batch_id)
+        _write_upto(spark, f"{root}/batch_rules/batch_id={batch_id}", upto)
+    _write_upto(spark, f"{root}/settled_rules", upto)
 
 
 def run_sync_stream(changes: DataFrame, start_rules: DataFrame, root: str, checkpoint: str) -> None:
-    """Drain the change stream through the dimension sync; restart-safe."""
+    """Drain the change stream through the dimension sync, then apply late rules; restart-safe."""
     spark = changes.sparkSession
-    cells, sides = cell_store(spark, f"{root}/cells"), side_stores(spark, root)
+    sides, kept = side_stores(spark, root), change_store(spark, root)
     boot = pinned_rules(start_rules)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = _rules_for_batch(spark, root, batch_id)
-        versions = rule_versions(rule_actions(boot, rule_changes(seen)))
+        versions = _versions_for_batch(spark, root, boot, batch_id)
         parsed = parse_envelopes(batch, ("after",)).dropDuplicates(MESSAGE_KEY).persist()
         sides["tap"].write_batch(parsed.groupBy("tbl", "kind", "op").agg(
             F.count(F.lit(1)).alias("n"), F.min("ktime").alias("first_ktime"),
@@ -116,17 +200,12 @@ def run_sync_stream(changes: DataFrame, start_rules: DataFrame, root: str, check
         sides["schema_changes"].write_batch(parsed.where(F.col("kind") == KIND_SCHEMA), batch_id)
         ch = parsed.where(F.col("is_object") & F.col("op").isin("r", "c", "u")).select(
             *MESSAGE_KEY, "tbl", "op", "after", "seq")
-        routed = with_row_key(route_live(ch, versions, "left")).persist()
-        sides["unrouted"].write_batch(routed.where(F.col("sink_table").isNull()).groupBy("tbl", "op").agg(
-            F.count(F.lit(1)).alias("n")), batch_id)
-        sides["row_key_rejects"].write_batch(
-            routed.where(F.col("sink_table").isNotNull() & (F.col("key_status") != "ok"))
-            .withColumn("reason", F.col("key_status")), batch_id)
-        cells.write_batch(latest_cells(cell_writes(routed.where(F.col("sink_table").isNotNull()))), batch_id)
-        routed.unpersist()
+        kept.write_batch(ch, batch_id)
+        _write_routed(spark, root, ch, versions, batch_id)
         parsed.unpersist()
 
     drain(changes, handle, checkpoint)
+    apply_late_rules(spark, root, boot)
 
 
 def read_sync_cells(spark: SparkSession, root: str) -> DataFrame:

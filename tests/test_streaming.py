@@ -7,15 +7,17 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from changeflow.plans import audit, dimensions, topics, windows
+from changeflow.plans import audit, dimensions, jobs, topics, windows
 from changeflow.plans.common import start_rules
-from changeflow.sources.tables import CDC_RECORDS, TOPIC_MESSAGES, read_table
+from changeflow.sources.tables import CDC_RECORDS, RULE_EVENTS, TOPIC_MESSAGES, read_table
 from changeflow.streaming.audit import read_audit, run_audit_stream
 from changeflow.streaming.dimensions import batch_cells, cell_store, pinned_rules, read_cells, run_dim_stream
+from changeflow.streaming.routing import run_rule_stream
 from changeflow.streaming.sources import landed_stream
+from changeflow.streaming.sync import read_sync_cells, run_sync_stream, side_stores
 from changeflow.streaming.topics import read_target, run_topic_load
 from changeflow.streaming.windows import read_windows, run_cart_window_stream
-from tests.conftest import rows_of
+from tests.conftest import rows_of, rule_image
 
 
 def land(df, landing, n_files):
@@ -55,6 +57,31 @@ def test_repeated_batch_and_compaction_change_nothing(spark, sf0001):
     assert rows_of(read_cells(spark, f"{root}/cells"), "sink_table", "row_key", "qualifier", "value") == want
 
 
+def test_rules_that_arrive_after_their_changes(spark, feed):
+    feed.rule("a", "dim_a")
+    feed.change("c", "a", 10, after={"id": 1, "v": "old"})
+    feed.change("u", "a", 30, after={"id": 1, "v": "new"})
+    feed.change("c", "b", 40, after={"id": 2})
+    feed.change("c", "c", 50, after={"id": 3})
+    feed.rule_change("c", 20, after=rule_image("a", "dim_a2"))
+    feed.rule_change("c", 35, after=rule_image("b", "dim_b"))
+    base, root = feed.write(), tempfile.mkdtemp(prefix="late-rules-")
+
+    def sync():
+        run_sync_stream(landed_stream(spark, f"{root}/landing", CDC_RECORDS), start_rules(spark, base), root, f"{root}/ck")
+        return rows_of(read_sync_cells(spark, root), "sink_table", "row_key", "qualifier", "value")
+
+    land(read_table(spark, base, "cdc_records"), f"{root}/landing", 1)
+    assert sync() == [("dim_a", "1", "id", "1"), ("dim_a", "1", "v", "new")]
+    land(read_table(spark, base, "rule_events"), f"{root}/rules", 1)
+    run_rule_stream(landed_stream(spark, f"{root}/rules", RULE_EVENTS), root, f"{root}/ck_rules")
+    want = [("dim_a", "1", "id", "1"), ("dim_a", "1", "v", "old"), ("dim_a2", "1", "id", "1"),
+            ("dim_a2", "1", "v", "new"), ("dim_b", "2", "id", "2")]
+    assert sync() == want == sync()
+    assert rows_of(jobs.dim_sync_job(spark, base), "sink_table", "row_key", "qualifier", "value") == want
+    assert rows_of(side_stores(spark, root)["unrouted"].read(), "tbl", "n") == [("c", 1)]
+
+
 def test_late_lower_position_loses(spark, feed):
     feed.rule("base_trademark", "dim_base_trademark", "id,tm_name")
     feed.change("u", "base_trademark", 20, after={"id": 1, "tm_name": "new"})
