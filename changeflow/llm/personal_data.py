@@ -37,9 +37,11 @@ def is_card_number(text: str) -> bool:
 
 
 #: Kinds that are always reported, in the order in which equal starts are listed: pattern and check.
+#: Where a pattern has a group, only matches with it count: the others pass over a run of characters
+#: that no address can begin in, so that long runs are read once.
 PATTERNS: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
-    "email": (re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), lambda _: True),
-    "ip": (re.compile(r"[0-9]+(?:\.[0-9]+){3}"), lambda m: all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m.split("."))),
+    "email": (re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+)?"), lambda _: True),
+    "ip": (re.compile(r"[0-9]++((?:\.[0-9]++){3})?"), lambda m: all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m.split("."))),
     "card": (re.compile(r"[0-9](?:[\x20-]?[0-9])+"), is_card_number),
     "phone": (re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), lambda m: 9 <= len(_digits(m)) <= 15),
 }
@@ -84,6 +86,8 @@ def candidates(text: str | None) -> list[tuple]:
     for kind, (pattern, check) in PATTERNS.items():
         if "@" in text if kind == "email" else has_digits and (kind != "phone" or "+" in text):
             for m in pattern.finditer(text):
+                if pattern.groups and not m[1]:
+                    continue
                 strict = check(m[0])
                 if strict or kind == "card" and m.end() - m.start() >= 12:
                     found.append((m.start(), kind, m.end(), strict))

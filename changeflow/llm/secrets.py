@@ -77,8 +77,9 @@ def densest_window(value: Column, alphabet: str, window: int = WINDOW) -> Column
     outside the alphabet do not count.  Shorter strings give 0.
     """
     codes = F.transform(F.split(value, ""), lambda c: F.position(c, F.lit(alphabet)))
-    steps = F.transform(codes, lambda c, i: F.struct(
-        c.alias("new"), F.when(i >= window, F.get(codes, i - window)).otherwise(-1).alias("old"), i.alias("i")))
+    # the outer lambda names the codes, so that they are found once and not for each character
+    steps = F.get(F.transform(F.array(codes), lambda every: F.transform(every, lambda c, i: F.struct(
+        c.alias("new"), F.when(i >= window, F.get(every, i - window)).otherwise(-1).alias("old"), i.alias("i")))), 0)
     start = F.struct(F.array_repeat(F.lit(0), len(alphabet) + 1).alias("counts"), F.lit(0.0).alias("sum"),
                      F.lit(0.0).alias("best"))
 
