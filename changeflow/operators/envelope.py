@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.images import TEXT_MAP
-from changeflow.functions.parsing import with_parsed
+from changeflow.functions.parsing import fractions_quoted, fractions_restored, with_json_object
 from changeflow.functions.position import file_number, position
 
 
@@ -56,18 +56,6 @@ KIND_HEARTBEAT = "heartbeat"
 KIND_REJECT = "reject"
 
 
-def parse_envelope_value(value: Column, schema: T.StructType = ENVELOPE) -> Column:
-    """Parse envelope text; a value that is not one JSON object gives NULL.
-
-    The parser stops at the end of a value, so the text is read as the only element
-    of a list: what stands behind the object then breaks the list.
-    """
-    whole = F.when(F.rtrim(value, F.lit(" \t\r\n")).endswith("}"), F.concat(F.lit("["), value, F.lit("]")))
-    parsed = F.from_json(whole, T.ArrayType(schema), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    # the lambda names the list, so that it is parsed once
-    return F.get(F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0])), 0)
-
-
 def kind_of(value: Column, env: Column, topic: Column) -> Column:
     """Message kind, decided in this order: tombstone, reject (not a JSON object), change,
     schema change (no op, has historyRecord), heartbeat (heartbeat topic), reject."""
@@ -98,7 +86,8 @@ def parse_envelopes(records: DataFrame, images: tuple[str, ...] = IMAGES) -> Dat
     ``from_json`` call per row; images not listed in ``images`` are not parsed
     and are NULL.
     """
-    parsed = with_parsed(records, parse_envelope_value(F.col("value"), envelope_schema(images)), "_env")
+    text = fractions_quoted(F.col("value")) if images else F.col("value")
+    parsed = with_json_object(records, text, envelope_schema(images), "_env")
     e = F.col("_env")
     src = e["source"]
     out = parsed.select(
@@ -114,7 +103,8 @@ def parse_envelopes(records: DataFrame, images: tuple[str, ...] = IMAGES) -> Dat
         src["snapshot"].alias("snapshot"),
         src["ts_ms"].try_cast("bigint").alias("source_ts_ms"),
         e["ts_ms"].try_cast("bigint").alias("capture_ts_ms"),
-        *[(e[i] if i in images else F.lit(None).cast(TEXT_MAP)).alias(i) for i in IMAGES],
+        *[(fractions_restored(e[i], F.col("value")) if i in images else F.lit(None).cast(TEXT_MAP)).alias(i)
+          for i in IMAGES],
         e["historyRecord"].alias("history_record"),
     )
     return (out

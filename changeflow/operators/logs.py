@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.functions.parsing import with_parsed
+from changeflow.functions.parsing import with_json_variant
 
 SECONDS_BELOW = 100_000_000_000
 
@@ -69,11 +69,6 @@ def variant_type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
-def is_json_object(v: Column) -> Column:
-    """True when a Variant holds a JSON object."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-
-
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Typed app events of log lines plus an ``ok`` flag; unreadable lines have ok = false.
 
@@ -82,7 +77,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     milliseconds.  Lines are parsed to Variant once, which keeps the JSON type of
     each field so that ``"5"`` and ``5`` are told apart.
     """
-    p = with_parsed(lines, F.try_parse_json(F.col("line")), "_v")
+    p = with_json_variant(lines, F.col("line"), "_v")
     pv = F.col("_v")
     ok = F.coalesce((variant_type(pv, "$.ev") == "STRING") & (variant_type(pv, "$.ts") == "BIGINT"),
                     F.lit(False))

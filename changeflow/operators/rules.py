@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.functions.parsing import with_parsed
+from changeflow.functions.parsing import with_json_object
 from changeflow.functions.position import file_number, op_rank
 
 RULE_FIELDS = ["source_table", "sink_table", "sink_columns", "sink_family", "sink_row_key", "sink_extend"]
@@ -29,7 +29,6 @@ RULE_OUT = ["source_table", "sink_table", "sink_columns", "sink_family", "sink_r
 DEFAULT_FAMILY = "info"
 
 RULE_IMAGE = T.StructType([T.StructField(f, T.StringType()) for f in RULE_FIELDS])
-_CORRUPT = "_corrupt_value"
 RULE_ENVELOPE = T.StructType([
     T.StructField("before", RULE_IMAGE),
     T.StructField("after", RULE_IMAGE),
@@ -41,7 +40,6 @@ RULE_ENVELOPE = T.StructType([
     ])),
     T.StructField("op", T.StringType()),
     T.StructField("historyRecord", T.StringType()),
-    T.StructField(_CORRUPT, T.StringType()),
 ])
 
 RULE_STATE = ("struct<source_table:string,sink_table:string,sink_columns:string,"
@@ -102,11 +100,9 @@ def parse_rule_feed(lines: DataFrame) -> DataFrame:
     kind is ``change`` (JSON object with op r, c, u or d), ``schema_change`` (JSON
     object without op that has historyRecord) or ``reject``.
     """
-    env = F.from_json(F.col("value"), RULE_ENVELOPE,
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    p = with_parsed(lines, env, "_e")
+    p = with_json_object(lines, F.col("value"), RULE_ENVELOPE, "_e")
     e = F.col("_e")
-    is_object = e.isNotNull() & e[_CORRUPT].isNull()
+    is_object = e.isNotNull()
     is_change = is_object & e["op"].isin("r", "c", "u", "d")
     kind = (F.when(is_change, F.lit("change"))
             .when(is_object & e["op"].isNull() & e["historyRecord"].isNotNull(), F.lit("schema_change"))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.parsing import with_parsed
-from changeflow.operators.logs import is_json_object, variant_type
+from changeflow.functions.parsing import with_json_variant
+from changeflow.operators.logs import variant_type
 
 
 def kafka_columns(df: DataFrame) -> DataFrame:
@@ -54,14 +54,14 @@ def parse_window_rows(messages: DataFrame) -> DataFrame:
     ``cart_add_uu_ct`` a count; a field that is missing, null or does not convert
     is NULL and extra fields are ignored.
     """
-    p = with_parsed(messages, F.try_parse_json(F.col("value")), "_v")
+    p = with_json_variant(messages, F.col("value"), "_v")
     pv = F.col("_v")
 
     def text(path):
         return F.try_variant_get(pv, path, "string")
 
     return p.select(
-        "topic", "kpartition", "koffset", "ktime", "value", is_json_object(pv).alias("ok"),
+        "topic", "kpartition", "koffset", "ktime", "value", pv.isNotNull().alias("ok"),
         F.try_to_timestamp(text("$.stt"), F.lit(WINDOW_FORMAT)).alias("stt"),
         F.try_to_timestamp(text("$.edt"), F.lit(WINDOW_FORMAT)).alias("edt"),
         F.try_to_date(text("$.cur_date"), "yyyy-MM-dd").alias("cur_date"),
