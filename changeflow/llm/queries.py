@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import bpe, near_duplicates, packing, personal_data, quality, repeats, secrets, token_files, toxicity, vectors
+from changeflow.llm import (
+    bpe, near_duplicates, packing, personal_data, quality, quality_model, repeats, secrets, token_files, token_links, toxicity,
+    vectors,
+)
 from changeflow.llm.pieces import tokenizer_path
 
 
@@ -84,3 +87,26 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return near_duplicates.near_duplicate_classes(spark, _documents(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, learnt without the labels of one document in four."""
+    docs = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    model = quality_model.train_quality_model(docs, labels)
+    return quality_model.score_quality(spark, docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def token_link_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document."""
+    docs = _documents(spark, folder)
+    aligned = token_links.align_texts(spark, docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    measured = token_links.measure_links(spark, aligned, token_links.count_pairs(aligned))
+    digests = token_links.with_group_text(measured).select(
+        "text_key", *token_links.MEASURES, F.sha2("groups", 256).alias("groups_sha256"))
+    found = docs.select("doc_id", token_links.text_key().alias("text_key")).join(digests, "text_key", "left")
+    return found.select("doc_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in token_links.MEASURES],
+                        F.coalesce("groups_sha256", F.lit("")).alias("groups_sha256"))
