@@ -42,7 +42,7 @@ ROLES = {"u": "user", "a": "assistant"}
 #: Which initial may follow which state.
 NEXT = {"": "su", "s": "u", "u": "a", "a": "u"}
 WORD = re.compile(r"[^\x20\x09-\x0D]")
-PAGE = 64
+PAGE = 32
 
 
 def _added(state: str) -> str:
@@ -69,12 +69,24 @@ def _edits(turn: str | None, state: str) -> Iterator[tuple[str, int, str, int]]:
         yield "R", REROLE + extra, _added(state), 1
 
 
-def _least_costs(turns: tuple[str, ...]) -> list[int]:
-    """The least cost of each turn and all after it, whatever comes before."""
-    least = [0]
+@lru_cache(maxsize=100_000)
+def _least_costs(turns: tuple[str, ...], early: str | None) -> list[dict[str, int]]:
+    """The least cost from each turn on, by the state before it, if user or assistant may come last.
+
+    This is what the search expects of a state: never more than the true cost, as
+    the wanted end can only add to it.  ``early`` is an end before the first user turn,
+    which leaves nothing else to keep.
+    """
+    least = [{state: 0 if early in (None, state) else 1 << 30 for state in STATES}]
     for turn in reversed(turns):
-        keeps = turn.rstrip("-") in ("", "s", "u", "a")
-        least.append(least[-1] + min(DELETE, (KEEP if keeps else REROLE) + (TRUNCATED if turn[-1:] == "-" else 0)))
+        after, here = least[-1], dict.fromkeys(STATES, 1 << 30)
+        for state in STATES:
+            for letter, cost, new, _ in _edits(turn, state):
+                if letter != "I":
+                    here[state] = min(here[state], cost + after[new])
+        for _ in range(2):  # before at most two inserted turns
+            here = {state: min(least_cost, INSERT + here[_added(state)]) for state, least_cost in here.items()}
+        least.append(here)
     return least[::-1]
 
 
@@ -88,32 +100,29 @@ def cheapest_edits(turns: tuple[str, ...], start: str, end: str, closed: bool) -
     if end == "" != start or end == "s" != start and (start or not any(turn[0:1] == "s" for turn in turns)) \
             or start != end and not turns and not closed:
         return -1, ""
-    least = _least_costs(turns)
-    bound = least[0]
+    least = _least_costs(turns, end if end in ("", "s") else None)
+    bound = least[0][start]
     while True:
         failed: dict[tuple[int, str], int] = {}  # what was left of the bound when a state last failed
         beyond = []  # costs of the paths that were given up
-        path = _search(turns, 0, start, end, closed, bound, least, failed, beyond)
+        path = _search(turns, start, end, closed, bound, least, failed, beyond)
         if path is not None:
             return bound, path
         bound += min(beyond)
 
 
-def _search(turns, first, start, end, closed, bound, least, failed, beyond) -> str | None:
+def _search(turns, start, end, closed, bound, least, failed, beyond) -> str | None:
     """The first path in ASCII order that costs at most ``bound``; the depth-first stack is explicit."""
-    if least[first] > bound:
-        beyond.append(least[first] - bound)
-        return None
-    stack = [(first, start, bound, _open(turns, first, start, closed))]
+    stack = [(0, start, bound, _open(turns, 0, start, closed))]
     letters: list[str] = []
-    if first == len(turns) and start == end:
+    if not turns and start == end:
         return ""
     while stack:
         at, state, left, edits = stack[-1]
         for letter, cost, new, used in edits:
             after, rest = at + used, left - cost
-            if rest < least[after]:
-                beyond.append(least[after] - rest)
+            if rest < least[after][new]:
+                beyond.append(least[after][new] - rest)
             elif failed.get((after, new), -1) < rest:
                 letters.append(letter)
                 if after == len(turns) and new == end:

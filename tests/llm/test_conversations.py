@@ -63,7 +63,7 @@ def conversation(size):
             for i in range(size)]
 
 
-@pytest.mark.parametrize("page", [2, 64])
+@pytest.mark.parametrize("page", [2, 32])
 def test_repairs_equal_an_exhaustive_search(spark, monkeypatch, page):
     monkeypatch.setattr(chat, "PAGE", page)
     talks = {i: conversation(MADE_UP.randrange(1, 7)) for i in range(60)}
