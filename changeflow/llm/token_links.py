@@ -116,7 +116,9 @@ class TokenAligner:
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
             new = set(chain.from_iterable(cut))
-        self._align_words(list(new))
+        new = list(new)
+        for start in range(0, len(new), 20_000):
+            self._align_words(new[start:start + 20_000])
         found = [list(map(self.known.__getitem__, words)) for words in cut]
         return [tuple(map(b"".join, zip(*own, strict=True))) if own and None not in own else None for own in found]
 
