@@ -164,7 +164,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, most_of_each: int =
         share = np.clip(sizes.get(True, 0) / total if total else 0.5, 1e-6, 1 - 1e-6)
         return QualityModel(np.zeros(BUCKETS), 0.0, float(np.log(share / (1 - share))))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    ratios = log_count_ratios(*_ngram_counts(texts.join(known, "doc_id").select("good", "text")))
+    # labels grow with the corpus, so they are not broadcast, whatever their number is today
+    ratios = log_count_ratios(*_ngram_counts(texts.join(known.hint("merge"), "doc_id").select("good", "text")))
     by_hash = F.xxhash64("doc_id", F.lit("sample"))
     picked = known.where("good").orderBy(by_hash).limit(most_of_each).unionByName(
         known.where("not good").orderBy(by_hash).limit(most_of_each))
