@@ -359,6 +359,34 @@ FROM ranked WHERE rn = 1 AND op <> 'd'
 """
 
 
+def cdc_lost_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes that do not continue from their source row's previous change, which proves that messages were lost."""
+    from changeflow.operators.continuity import broken_continuity
+
+    ch = changes(spark, base_dir, columns=["tbl", "key", "op", "seq", "before", "after"], distinct=False,
+                 where=F.col("key").isNotNull())
+    return broken_continuity(ch)
+
+
+LOST_CHANGES_SQL = CHANGES_CTE_SQL + """
+, one AS (
+    SELECT tbl, key, rnk, file_no, pos, rw, any_value(op) AS op, any_value(before_j) AS b, any_value(after_j) AS a
+    FROM chg WHERE key IS NOT NULL GROUP BY ALL
+), seen AS (
+    SELECT *, lag(op) OVER w AS last_op, lag(a) OVER w AS last_a FROM one
+    WINDOW w AS (PARTITION BY tbl, key ORDER BY rnk, file_no, pos, rw)
+), judged AS (
+    SELECT tbl, key, file_no, pos, rw AS row, op,
+      CASE WHEN op IN ('u', 'd') AND (last_op IS NULL OR last_op = 'd') THEN 'unseen'
+           WHEN op = 'c' AND last_op IN ('r', 'c', 'u') THEN 'exists'
+           WHEN op IN ('u', 'd') AND len(list_filter(json_keys(b), lambda k: list_contains(json_keys(last_a), k)
+                AND (b ->> ('$."' || k || '"')) IS DISTINCT FROM (last_a ->> ('$."' || k || '"')))) > 0 THEN 'differs' END AS reason
+    FROM seen
+)
+SELECT * FROM judged WHERE reason IS NOT NULL
+"""
+
+
 def snapshot_envelopes_of_parts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ``part`` table wrapped as snapshot change messages and parsed back as envelopes:
     one row per part with its image, the start of an initial-mode feed for that table."""
