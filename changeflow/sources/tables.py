@@ -61,6 +61,7 @@ SCHEMAS = {
     "cdc_records": CDC_RECORDS,
     "dim_rules": DIM_RULES,
     "rule_events": RULE_EVENTS,
+    "rule_records": CDC_RECORDS,
     "log_lines": LOG_LINES,
     "log_listings": LOG_LISTINGS,
     "topic_messages": TOPIC_MESSAGES,

@@ -53,6 +53,11 @@ def routed_store(spark: SparkSession, root: str) -> BatchStore:
     return BatchStore(spark, f"{root}/routed", ROUTED_SCHEMA, _latest_route)
 
 
+def rule_lines_of(messages: DataFrame) -> DataFrame:
+    """Messages of a rule table's change topic as rule lines; the topic has one partition, so offsets number them."""
+    return messages.where(F.col("value").isNotNull()).select(F.col("koffset").alias("line_no"), "value")
+
+
 def run_rule_stream(rule_lines: DataFrame, root: str, checkpoint: str) -> None:
     """Append parsed rule lines (all kinds; only changes are folded) batch by batch."""
     store = rule_store(rule_lines.sparkSession, root)

@@ -14,7 +14,7 @@ from changeflow.streaming.audit import read_audit, run_audit_stream
 from changeflow.streaming.dimensions import batch_cells, cell_store, pinned_rules, read_cells, run_dim_stream
 from changeflow.streaming.routing import run_rule_stream
 from changeflow.streaming.sources import landed_stream
-from changeflow.streaming.sync import read_sync_cells, run_sync_stream, side_stores
+from changeflow.streaming.sync import read_row_key_rejects, read_sync_cells, read_unrouted, routed_cell_store, run_sync_stream
 from changeflow.streaming.topics import read_target, run_topic_load
 from changeflow.streaming.windows import read_windows, run_cart_window_stream
 from tests.conftest import rows_of, rule_image
@@ -79,7 +79,42 @@ def test_rules_that_arrive_after_their_changes(spark, feed):
             ("dim_a2", "1", "v", "new"), ("dim_b", "2", "id", "2")]
     assert sync() == want == sync()
     assert rows_of(jobs.dim_sync_job(spark, base), "sink_table", "row_key", "qualifier", "value") == want
-    assert rows_of(side_stores(spark, root)["unrouted"].read(), "tbl", "n") == [("c", 1)]
+    assert rows_of(read_unrouted(spark, root, start_rules(spark, base)), "tbl", "n") == [("c", 1)]
+
+
+def test_late_rules_uncover_older_cells_after_compaction(spark, feed):
+    """Two source tables write one dimension row; a late rule takes the newer one away."""
+    feed.change("r", "a", 4, after={"id": 1, "v": "from a"})
+    feed.change("c", "b", 20, after={"id": 1, "v": "from b"})
+    feed.change("c", "b", 40, after={"no": 9, "v": "later"})
+    feed.change("c", "a", 60, after={"id": 2, "v": "hidden by the drop"})
+    data = read_table(spark, feed.write(), "cdc_records")
+    rules = type(feed)(spark)
+    rules.rule_change("r", 4, after=rule_image("a", "dim_x"))
+    rules.rule_change("c", 10, after=rule_image("b", "dim_x"))
+    rules.rule_change("u", 15, before=rule_image("b", "dim_y"), after=rule_image("b", "dim_z"))
+    rules.rule_change("u", 30, before=rule_image("b", "dim_z"), after=rule_image("b", "dim_z", row_key="no"))
+    rules.rule_change("u", 70, before=rule_image("a", "dim_x"), after=rule_image("a", "dim_w"))
+    lines = read_table(spark, rules.write(), "rule_events")
+    none, root = start_rules(spark, rules.dir), tempfile.mkdtemp(prefix="retractions-")
+    land(data, f"{root}/landing", 2)
+
+    def sync(*arriving):
+        land(lines.where(F.col("line_no").isin(*arriving)), f"{root}/rules", 1)
+        run_rule_stream(landed_stream(spark, f"{root}/rules", RULE_EVENTS), root, f"{root}/ck_rules")
+        run_sync_stream(landed_stream(spark, f"{root}/landing", CDC_RECORDS), none, root, f"{root}/ck", compact=True)
+        cells = read_sync_cells(spark, root).where("qualifier = 'v'")
+        return rows_of(cells, "sink_table", "row_key", "value")
+
+    assert sync(1, 2) == [("dim_x", "1", "from b"), ("dim_x", "2", "hidden by the drop")]
+    assert rows_of(read_row_key_rejects(spark, root), "koffset") == [(3,)]
+    assert sync(3) == [("dim_x", "1", "from a"), ("dim_x", "2", "hidden by the drop"), ("dim_z", "1", "from b")]
+    assert sync(4) == [("dim_x", "1", "from a"), ("dim_x", "2", "hidden by the drop"), ("dim_z", "9", "later")]
+    assert rows_of(read_row_key_rejects(spark, root), "koffset") == []
+    assert sync(5) == [("dim_z", "9", "later")]
+    before = routed_cell_store(spark, root).raw().count()
+    assert sync(5) == [("dim_z", "9", "later")]  # the same rule again
+    assert routed_cell_store(spark, root).raw().count() == before
 
 
 def test_late_lower_position_loses(spark, feed):
