@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -242,6 +242,49 @@ def _grouped_links(spark: SparkSession, sets: DataFrame) -> DataFrame:
     return links
 
 
+#: Numbers that shingles are counted under; shingles that share one count as if they were one.
+COUNTERS = 1 << 18
+
+
+def _places(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(20) & np.uint64(COUNTERS - 1)).astype(np.int64)
+
+
+def _common_shingles(sets: DataFrame) -> np.ndarray:
+    """About how many sets hold each shingle, in ``COUNTERS`` counters whatever the size of the corpus."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for keys in batch.column("shingles").to_pylist():
+                np.add.at(held, _places(np.frombuffer(keys, np.uint64)), 1)
+        places = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(held[places])], ["place", "n"])
+
+    held = np.zeros(COUNTERS, np.int64)
+    for r in sets.select("shingles").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect():
+        held[r.place] = r.n
+    return held
+
+
+def _with_first(sets: DataFrame) -> DataFrame:
+    """``doc_id, size, first``: the first shingles of each set, rarest first and then by number.
+
+    Any fixed order finds all links; this one keeps passages that many documents
+    hold from leading to all of them.
+    """
+    common = sets.sparkSession.sparkContext.broadcast(_common_shingles(sets))
+
+    def first(rows: pa.RecordBatch) -> list:
+        out = []
+        for own in rows.column("shingles").to_pylist():
+            keys = np.frombuffer(own, np.uint64)
+            order = np.lexsort((keys, common.value[_places(keys)]))
+            out.append(keys[order[:len(keys) - -(-PERCENT * len(keys) // 100) + 1]].astype(np.int64))
+        return [out]
+
+    return append_columns(sets.select("doc_id", "size", "shingles"), "first array<long>", first, "shingles").drop("shingles")
+
+
 def _links_across(spark: SparkSession, sets: DataFrame, classes: DataFrame) -> DataFrame:
     """Links between documents of different classes, enough to connect all classes that have one.
 
@@ -255,7 +298,7 @@ def _links_across(spark: SparkSession, sets: DataFrame, classes: DataFrame) -> D
     groups = keyed.groupBy("group").agg(F.ceil(F.count("*") / GROUP).alias("chunks"))
     placed = _saved(spark, classes.join(sizes, "class").join(keyed.join(groups, "group"), "doc_id").select(
         "doc_id", F.struct("n", "class").alias("class"), "group", F.pmod(F.xxhash64("doc_id"), "chunks").alias("nth")), "placed")
-    first = sets.select("doc_id", "size", F.explode("first").alias("key")).join(placed, "doc_id")
+    first = _saved(spark, _with_first(sets).select("doc_id", "size", F.explode("first").alias("key")).join(placed, "doc_id"), "first-shingles")
     # only shingles that lead to other classes matter
     several = first.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
     asking = first.join(several, "key").where("class != most").select("doc_id", "size", F.col("class").alias("own"), "key")
@@ -279,13 +322,12 @@ def _links_across(spark: SparkSession, sets: DataFrame, classes: DataFrame) -> D
 
 
 def _set_rows(rows: pa.RecordBatch) -> list:
-    """Each text's set, its min-hashes for the rounds, and its first shingles in a fixed order."""
+    """Each text's set, a bitmap of it, and its min-hashes for the rounds."""
     out, seeds = [], np.arange(1, ROUNDS + 1, dtype=np.uint64) * FACTOR
     for text in rows.column("text").to_pylist():
         keys = shingles(text)
         signature = [int(mixed(keys ^ seed).min().astype(np.int64)) for seed in seeds]
-        first = keys[:len(keys) - -(-PERCENT * len(keys) // 100) + 1]
-        out.append((len(keys), keys.tobytes(), sketch(keys).tobytes(), signature, first.astype(np.int64)))
+        out.append((len(keys), keys.tobytes(), sketch(keys).tobytes(), signature))
     return [list(x) for x in zip(*out, strict=True)]
 
 
@@ -297,13 +339,15 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     digests = _saved(spark, _digests(spark, docs), "shingle-digests")
     company = _in_company(digests).hint("shuffle_hash")
-    sets = _saved(spark, append_columns(docs.join(company, "doc_id"), "size long, shingles binary, sketch binary, signature array<long>, first array<long>", _set_rows)
+    sets = _saved(spark, append_columns(docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).join(company, "doc_id"), "size long, shingles binary, sketch binary, signature array<long>", _set_rows)
                   .drop("text").dropDuplicates(["doc_id"]), "shingle-sets")
     links = _grouped_links(spark, sets)
     classes = connected_components(spark, links)
     classes = _saved(spark, sets.select("doc_id").join(classes.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("class")), "classes")
-    copies = digests.where("n_shingles > 0").select("doc_id", F.min("doc_id").over(Window.partitionBy("set_key")).alias("root"))
+    # minima are taken before the shuffle, so a text with very many copies meets in no task
+    first = digests.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("root"), F.count("*").alias("n")).where("n > 1")
+    copies = digests.join(first, "set_key").select("doc_id", "root")
     across = _links_across(spark, sets, classes)
     components = connected_components(spark, links.unionByName(across).unionByName(copies.where("doc_id != root")))
     without_id = append_columns(docs.where("doc_id is null"), "n_shingles long", lambda rows: [
