@@ -34,7 +34,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """The document with the smallest id of each class of near-duplicates; rows without an id stay."""
     classes = near_duplicates.near_duplicate_classes(spark, docs)
     first = classes.where("doc_id = component_id").select("doc_id").distinct().hint("shuffle_hash")
-    kept = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
