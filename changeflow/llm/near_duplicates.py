@@ -300,7 +300,10 @@ def _links_across(spark: SparkSession, sets: DataFrame, classes: DataFrame) -> D
         "doc_id", F.struct("n", "class").alias("class"), "group", F.pmod(F.xxhash64("doc_id"), "chunks").alias("nth")), "placed")
     first = _saved(spark, _with_first(sets).select("doc_id", "size", F.explode("first").alias("key")).join(placed, "doc_id"), "first-shingles")
     # only shingles that lead to other classes matter
-    several = first.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
+    held_by = F.bit_xor(F.xxhash64("doc_id")).alias("by"), F.sum(F.xxhash64("doc_id", F.lit(1)) % (1 << 40)).alias("sum")
+    several = first.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most"), *held_by).where("least != most")
+    # shingles that the same documents hold, such as those of one passage, lead to the same groups
+    several = several.groupBy("by", "sum").agg(F.min("key").alias("key"), F.first("least").alias("least"), F.first("most").alias("most"))
     asking = first.join(several, "key").where("class != most").select("doc_id", "size", F.col("class").alias("own"), "key")
     offers = first.join(several, "key").where("class != least").groupBy("key", "group", "nth").agg(
         F.max("class").alias("class"), F.min("size").alias("least"), F.max("size").alias("most"))
