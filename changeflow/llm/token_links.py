@@ -48,7 +48,7 @@ OTHER_SPACES = SPACES.replace(" ", "")
 #: A text cut at each space that follows another character than white space.
 WORDS = re.compile(f"[{SPACES}]*+[^{SPACES}]++(?:[{OTHER_SPACES}][{SPACES}]*+[^{SPACES}]++)*+(?:[{OTHER_SPACES}][{SPACES}]*+)?|[{SPACES}]++")
 #: Words that one worker remembers before it starts afresh (about 400 bytes each).
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 Aligned = tuple[bytes, bytes, bytes, bytes]
 
 
