@@ -105,7 +105,7 @@ def token_link_measures(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder)
     aligned = token_links.align_texts(spark, docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
     measured = token_links.measure_links(spark, aligned, token_links.count_pairs(aligned))
-    digests = token_links.with_group_text(measured).select(
+    digests = measured.select(
         "text_key", *token_links.MEASURES, F.sha2("groups", 256).alias("groups_sha256"))
     found = docs.select("doc_id", token_links.text_key().alias("text_key")).join(digests, "text_key", "left")
     return found.select("doc_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in token_links.MEASURES],

@@ -201,7 +201,7 @@ MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
 def measure_links(spark: SparkSession, aligned: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``aligned`` with the number of tokens, groups and links of each text.
+    """``text_key`` with the number of tokens, groups and links of each text, and its token groups as text.
 
     ``n_best`` counts the links that are their B token's most frequent one in the
     corpus, ties included; ``count_sum`` sums up how often each link's pair occurs.
@@ -212,18 +212,18 @@ def measure_links(spark: SparkSession, aligned: DataFrame, pairs: DataFrame) ->
     np.maximum.at(best, known & 0xFFFFFFFF, n)
     shared = spark.sparkContext.broadcast((known, n, best))
 
-    def measure(rows: pa.RecordBatch) -> list:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = shared.value
-        linked, per_text = _linked(rows)
-        counts = n[np.searchsorted(known, linked)]
-        starts = np.cumsum(per_text) - per_text
-        return [pa.array(x) for x in (
-            _flat(rows, "a_ids")[1], _flat(rows, "b_ids")[1], per_text, per_text,
-            np.add.reduceat((counts == best[linked & 0xFFFFFFFF]).astype(np.int64), starts), np.add.reduceat(counts, starts))]
-
-    return append_columns(aligned, ", ".join(f"{c} long" for c in MEASURES), measure, "a_ids")
-
-
-def with_group_text(aligned: DataFrame) -> DataFrame:
-    """``aligned`` with ``groups``, the token groups of each text in decimal."""
-    return append_columns(aligned, "groups string", lambda rows: [groups_as_text(rows)], "a_ids")
+        for batch in batches:
+            for rows in slices(batch, "a_ids", 1 << 20):
+                linked, per_text = _linked(rows)
+                counts = n[np.searchsorted(known, linked)]
+                starts = np.cumsum(per_text) - per_text
+                measures = (_flat(rows, "a_ids")[1], _flat(rows, "b_ids")[1], per_text, per_text,
+                            np.add.reduceat((counts == best[linked & 0xFFFFFFFF]).astype(np.int64), starts),
+                            np.add.reduceat(counts, starts))
+                yield pa.RecordBatch.from_arrays([rows.column("text_key"), *map(pa.array, measures), groups_as_text(rows)],
+                                                 ["text_key", *MEASURES, "groups"])
+
+    columns = aligned.select("text_key", *FIELDS)
+    return columns.mapInArrow(measure, f"text_key binary, {', '.join(f'{c} long' for c in MEASURES)}, groups string")

@@ -76,7 +76,7 @@ def test_links_equal_those_of_whole_texts(spark):
     aligned = token_links.align_texts(spark, docs, byte_bpe, piece_bpe)
     pairs = token_links.count_pairs(aligned)
     assert {(r.pair >> 32, r.pair & 0xFFFFFFFF): r.n for r in pairs.collect()} == counts
-    found = {bytes(r.text_key): r for r in token_links.with_group_text(token_links.measure_links(spark, aligned, pairs)).collect()}
+    found = {bytes(r.text_key): r for r in token_links.measure_links(spark, aligned, pairs).collect()}
     assert found.keys() == {sha256(text.encode()).digest() for text in plain}
     for text, ((a, b), links) in plain.items():
         row = found[sha256(text.encode()).digest()]
