@@ -173,6 +173,7 @@ def _linked(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def count_pairs(aligned: DataFrame) -> DataFrame:
     """``pair, n``: how often each pair of tokens is linked in the corpus, a pair being ``a_id << 32 | b_id``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token_aligner.cache_clear()  # Spark reuses workers, which may still hold the words they encoded
         for batch in batches:
             for part in slices(batch, "a_ids"):
                 pairs, per_text = _linked(part)
