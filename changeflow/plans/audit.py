@@ -121,7 +121,7 @@ FLAT_CHANGE_RECORDS_SQL = _FLAT_SQL + """
 SELECT id, op, database, tableName, before, after, ts, topic, kpartition, koffset FROM flat
 """
 
-LATEST_AUDIT_RECORD_PER_ID_SQL = _FLAT_SQL + """
+_LATEST_PER_ID_SQL = """
 , ranked AS (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY rnk DESC, file_no DESC, pos DESC, rw DESC,
                                                          koffset DESC, kpartition DESC, topic DESC) AS rn
@@ -130,3 +130,10 @@ LATEST_AUDIT_RECORD_PER_ID_SQL = _FLAT_SQL + """
 SELECT id, op, database AS db_name, before AS log_before, after AS log_after, tableName AS t_name, ts
 FROM ranked WHERE rn = 1
 """
+
+LATEST_AUDIT_RECORD_PER_ID_SQL = _FLAT_SQL + _LATEST_PER_ID_SQL
+
+ORDER_AUDIT_AFTER_START_SQL = _FLAT_SQL.replace("FROM chg\n", r"""FROM chg
+    WHERE chg.op IN ('c', 'u', 'd') AND (file_no, pos) > (12801, 0)
+      AND db = 'store' AND regexp_full_match(db || '.' || tbl, 'store\.order_.*')
+""") + _LATEST_PER_ID_SQL

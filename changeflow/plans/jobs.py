@@ -24,7 +24,7 @@ from changeflow.sinks.manifest import FileManifest
 from changeflow.sinks.tables import read_table_at
 from changeflow.sinks.topics import FileTopic
 from changeflow.sources.tables import read_table
-from changeflow.streaming.audit import read_audit, run_audit_stream
+from changeflow.streaming.audit import read_audit, run_audit_stream, run_audit_tail
 from changeflow.streaming.dimensions import cell_store, read_cells_with_positions
 from changeflow.streaming.sources import table_stream
 from changeflow.streaming.topics import read_target, run_topic_load
@@ -87,6 +87,16 @@ def audit_log_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_audit(spark, f"{root}/table")
 
 
+def audit_tail_job(spark: SparkSession, base_dir: str, start: tuple[int, int] = (12801, 0),
+                   databases: tuple[str, ...] = ("store",), tables: tuple[str, ...] = (r"store\.order_.*",)) -> DataFrame:
+    """The audit job in latest mode: changes of the listed tables after a start position, without snapshot and history."""
+    utc(spark)
+    root = fresh_dir(spark, "audit-tail")
+    run_audit_tail(table_stream(spark, base_dir, "cdc_records"), root, f"{root}/checkpoint", start,
+                   list(databases), list(tables))
+    return read_audit(spark, f"{root}/audit")
+
+
 def dim_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest cells with positions after compacting the streaming sync's batch folders."""
     from changeflow.plans.common import start_rules

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.operators.audit import AUDIT_COLUMNS, as_audit_record, audit_date, flatten, upsert_latest
-from changeflow.operators.envelope import parse_envelopes, row_changes
+from changeflow.operators.envelope import KIND_REJECT, KIND_SCHEMA, capture_filter, parse_envelopes, row_changes
 from changeflow.sinks.batch_store import BatchStore
+from changeflow.sources.start import fixed_start_position
 from changeflow.streaming.dimensions import SEQ
 from changeflow.streaming.runner import drain
+from changeflow.streaming.sync import side_stores
 
 AUDIT_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in AUDIT_COLUMNS] +
@@ -55,6 +57,32 @@ def run_audit_stream(stream: DataFrame, store_root: str, checkpoint: str,
     return store
 
 
+def run_audit_tail(stream: DataFrame, root: str, checkpoint: str, start: tuple[int, int],
+                   databases: list[str], tables: list[str]) -> BatchStore:
+    """Drain the topic into the audit table ``root/audit``, with only the listed tables' changes after a start.
+
+    ``start`` is a binlog file number and position.  The first run stores it under
+    ``root``, and later runs keep to it whatever they are given.  A change's position
+    decides, not its arrival, and snapshot rows stay out.  Values that are not JSON
+    objects and schema changes go to ``root/quarantine`` and ``root/schema_changes``.
+    """
+    spark = stream.sparkSession
+    store, sides = audit_store(spark, f"{root}/audit"), side_stores(spark, root)
+    file_no, pos = fixed_start_position(spark, root, start)
+    after_start = F.struct("file_no", "pos") > F.struct(F.lit(file_no).cast("bigint"), F.lit(pos).cast("bigint"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_envelopes(batch).persist()
+        sides["quarantine"].write_batch(parsed.where(F.col("kind") == KIND_REJECT), batch_id)
+        sides["schema_changes"].write_batch(parsed.where(F.col("kind") == KIND_SCHEMA), batch_id)
+        tail = capture_filter(row_changes(parsed, ("c", "u", "d")).where(after_start), databases, tables)
+        store.write_batch(merge_audit(as_audit_record(flatten(tail))), batch_id)
+        parsed.unpersist()
+
+    drain(stream, handle, checkpoint)
+    return store
+
+
 def read_audit(spark: SparkSession, store_root: str) -> DataFrame:
     """The audit table as readers see it."""
     return audit_store(spark, store_root).read().select(*AUDIT_COLUMNS)
