@@ -27,11 +27,12 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
 
 
 def append_columns(frame: DataFrame, added: str, make: Callable[[pa.RecordBatch], list],
-                   text: str = "text") -> DataFrame:
+                   text: str = "text", size: int = SLICE_BYTES) -> DataFrame:
     """``frame`` with columns computed in Python from each slice of rows.
 
     ``added`` is a DDL list of the new columns; ``make`` returns their values in
-    that order.  An existing column of the same name is replaced.
+    that order.  An existing column of the same name is replaced.  ``size`` bounds a
+    slice's bytes of ``text``.
     """
     new = T.StructType.fromDDL(added)
     names = [f.name for f in new.fields]
@@ -43,7 +44,7 @@ def append_columns(frame: DataFrame, added: str, make: Callable[[pa.RecordBatch]
 
         types = [to_arrow_type(f.dataType) for f in new.fields]
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, size):
                 columns = [v if isinstance(v, pa.Array) else pa.array(v, t)
                            for v, t in zip(make(part), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + columns, kept + names)

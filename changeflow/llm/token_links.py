@@ -49,6 +49,8 @@ OTHER_SPACES = SPACES.replace(" ", "")
 WORDS = re.compile(f"[{SPACES}]*+[^{SPACES}]++(?:[{OTHER_SPACES}][{SPACES}]*+[^{SPACES}]++)*+(?:[{OTHER_SPACES}][{SPACES}]*+)?|[{SPACES}]++")
 #: Words that one worker remembers before it starts afresh (about 400 bytes each).
 REMEMBERED = 250_000
+#: Bytes of text, or of token ids, that a worker takes at a time: their words and links need some 30 times as much.
+PART_BYTES = 1 << 20
 Aligned = tuple[bytes, bytes, bytes, bytes]
 
 
@@ -144,7 +146,8 @@ def align_texts(spark: SparkSession, docs: DataFrame, byte_bpe: str, piece_bpe:
         return [[x and x[i] for x in aligned] for i in range(4)]
 
     texts = docs.where("text != ''").groupBy("text").agg(F.count("*").alias("copies"))
-    aligned = append_columns(texts.withColumn("text_key", text_key()), ", ".join(f"{c} binary" for c in FIELDS), encode)
+    aligned = append_columns(texts.withColumn("text_key", text_key()), ", ".join(f"{c} binary" for c in FIELDS), encode,
+                             size=PART_BYTES)
     path = fresh_dir(spark, "aligned-texts")
     aligned.drop("text").where("a_ids is not null").write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
@@ -175,7 +178,7 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token_aligner.cache_clear()  # Spark reuses workers, which may still hold the words they encoded
         for batch in batches:
-            for part in slices(batch, "a_ids"):
+            for part in slices(batch, "a_ids", PART_BYTES):
                 pairs, per_text = _linked(part)
                 known, place = np.unique(pairs, return_inverse=True)
                 n = np.zeros(len(known), np.int64)
@@ -216,7 +219,7 @@ def measure_links(spark: SparkSession, aligned: DataFrame, pairs: DataFrame) ->
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = shared.value
         for batch in batches:
-            for rows in slices(batch, "a_ids", 1 << 20):
+            for rows in slices(batch, "a_ids", PART_BYTES):
                 linked, per_text = _linked(rows)
                 counts = n[np.searchsorted(known, linked)]
                 starts = np.cumsum(per_text) - per_text
