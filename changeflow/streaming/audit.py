@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.operators.audit import AUDIT_COLUMNS, as_audit_record, audit_date, flatten, upsert_latest
-from changeflow.operators.envelope import KIND_REJECT, KIND_SCHEMA, capture_filter, parse_envelopes, row_changes
+from changeflow.operators.envelope import KIND_REJECT, KIND_SCHEMA, is_captured, parse_envelopes, row_changes
 from changeflow.sinks.batch_store import BatchStore
 from changeflow.sources.start import fixed_start_position
+from changeflow.sources.tables import spread_scan
 from changeflow.streaming.dimensions import SEQ
 from changeflow.streaming.runner import drain
 from changeflow.streaming.sync import side_stores
@@ -39,7 +40,7 @@ def audit_store(spark: SparkSession, root: str) -> BatchStore:
 
 def batch_audit(batch: DataFrame) -> DataFrame:
     """One micro-batch of landed messages as upserted audit records with their date."""
-    ch = row_changes(parse_envelopes(batch))
+    ch = row_changes(parse_envelopes(spread_scan(batch)))
     return merge_audit(as_audit_record(flatten(ch)))
 
 
@@ -70,13 +71,16 @@ def run_audit_tail(stream: DataFrame, root: str, checkpoint: str, start: tuple[i
     store, sides = audit_store(spark, f"{root}/audit"), side_stores(spark, root)
     file_no, pos = fixed_start_position(spark, root, start)
     after_start = F.struct("file_no", "pos") > F.struct(F.lit(file_no).cast("bigint"), F.lit(pos).cast("bigint"))
+    audited = F.col("is_object") & F.col("op").isin("c", "u", "d") & after_start & is_captured(databases, tables)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_envelopes(batch).persist()
+        # only what is written below is kept, and of the message text only what is set aside
+        aside = F.col("kind").isin(KIND_REJECT, KIND_SCHEMA)
+        parsed = parse_envelopes(spread_scan(batch)).where(aside | audited).withColumn(
+            "value", F.when(F.col("kind") == KIND_REJECT, F.col("value"))).persist()
         sides["quarantine"].write_batch(parsed.where(F.col("kind") == KIND_REJECT), batch_id)
         sides["schema_changes"].write_batch(parsed.where(F.col("kind") == KIND_SCHEMA), batch_id)
-        tail = capture_filter(row_changes(parsed, ("c", "u", "d")).where(after_start), databases, tables)
-        store.write_batch(merge_audit(as_audit_record(flatten(tail))), batch_id)
+        store.write_batch(merge_audit(as_audit_record(flatten(parsed.where(audited)))), batch_id)
         parsed.unpersist()
 
     drain(stream, handle, checkpoint)
