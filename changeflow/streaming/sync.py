@@ -206,7 +206,10 @@ def run_sync_stream(changes: DataFrame, start_rules: DataFrame, root: str, check
     versions = small_side(_versions(spark, root, boot, epoch))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_envelopes(batch, ("after",)).dropDuplicates(MESSAGE_KEY).persist()
+        # dealt out by message before parsing, so that copies go and no task parses a whole file
+        once = batch.repartition(*MESSAGE_KEY).dropDuplicates(MESSAGE_KEY)
+        parsed = parse_envelopes(once, ("after",)).withColumn(
+            "value", F.when(F.col("kind") == KIND_REJECT, F.col("value"))).persist()
         sides["tap"].write_batch(parsed.groupBy("tbl", "kind", "op").agg(
             F.count(F.lit(1)).alias("n"), F.min("ktime").alias("first_ktime"),
             F.max("ktime").alias("last_ktime")), batch_id)
