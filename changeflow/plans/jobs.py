@@ -41,12 +41,11 @@ def run_dim_sync(spark: SparkSession, base_dir: str, out_root: str, database: st
     """
     utc(spark)
     parsed_path = f"{out_root}/parsed"
-    parse_envelopes(read_table(spark, base_dir, "cdc_records"), ("after",)).drop("value").write.mode(
-        "overwrite").parquet(parsed_path)
-    raw = read_table(spark, base_dir, "cdc_records")
+    envelopes = parse_envelopes(read_table(spark, base_dir, "cdc_records"), ("after",))
+    (envelopes.withColumn("value", F.when(F.col("kind") == KIND_REJECT, F.col("value")))
+     .write.mode("overwrite").parquet(parsed_path))
     parsed = spark.read.parquet(parsed_path)
-    kinds = parsed.select(*MESSAGE_KEY, "kind").dropDuplicates(MESSAGE_KEY)
-    (kinds.where(F.col("kind") == KIND_REJECT).join(raw.select(*MESSAGE_KEY, "value"), MESSAGE_KEY)
+    (parsed.where(F.col("kind") == KIND_REJECT).select(*MESSAGE_KEY, "kind", "value")
      .dropDuplicates(MESSAGE_KEY).write.mode("overwrite").parquet(f"{out_root}/quarantine"))
     (parsed.where(F.col("kind") == KIND_SCHEMA)
      .select(*MESSAGE_KEY, "db", "tbl", "file_no", "pos", "source_ts", "history_record")
