@@ -19,6 +19,7 @@ from changeflow.operators.envelope import parse_envelopes, row_changes
 from changeflow.operators.joins import MAX_BROADCAST_ROWS
 from changeflow.operators.routing import route_static, with_row_key
 from changeflow.sinks.batch_store import BatchStore
+from changeflow.sources.tables import spread_scan
 from changeflow.streaming.runner import drain
 
 SEQ = T.StructType([T.StructField("rank", T.IntegerType()), T.StructField("file_no", T.LongType()),
@@ -41,7 +42,7 @@ def pinned_rules(rules: DataFrame) -> DataFrame:
 
 def batch_cells(batch: DataFrame, rules: DataFrame) -> DataFrame:
     """Reduced cells of one micro-batch of landed messages."""
-    ch = row_changes(parse_envelopes(batch, ("after",)), ("r", "c", "u")).select("tbl", "op", "after", "seq")
+    ch = row_changes(parse_envelopes(spread_scan(batch), ("after",)), ("r", "c", "u")).select("tbl", "op", "after", "seq")
     routed = with_row_key(route_static(ch, rules))
     return latest_cells(cell_writes(routed))
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from changeflow.plans import audit, cdc, dimensions, routing
+from changeflow.sources.tables import read_table
+from changeflow.streaming.audit import batch_audit
+from changeflow.streaming.dimensions import batch_cells
 
 
 def plan_text(df) -> str:
@@ -61,3 +64,13 @@ def test_topic_scan_pushes_the_topic_filter_to_parquet(spark, sf001):
 
     scans = [line for line in plan_text(topics.topic_scan(spark, sf001)).splitlines() if "FileScan parquet" in line]
     assert scans and all("EqualTo(topic,dws_cart_add_uu_window)" in line for line in scans)
+
+
+def test_messages_are_dealt_out_by_text_before_they_are_parsed(spark, sf001):
+    """Whatever the number of files: one task would parse, and sort, all that a large file holds."""
+    rows = read_table(spark, sf001, "cdc_records", spread=False)
+    rules = read_table(spark, sf001, "dim_rules")
+    batch = rows.repartition(2 * spark.sparkContext.defaultParallelism, "koffset")
+    for df in (cdc.cdc_trim(spark, sf001), batch_audit(batch), batch_cells(batch, rules)):
+        text = plan_text(df)
+        assert "hashpartitioning(value" in text and "RoundRobin" not in text
