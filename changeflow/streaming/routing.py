@@ -20,6 +20,7 @@ from changeflow.operators.rules import (
     RULE_IMAGE, parse_rule_feed, rule_actions, rule_changes, rule_versions,
 )
 from changeflow.sinks.batch_store import BatchStore
+from changeflow.sources.tables import spread_scan
 from changeflow.streaming.runner import drain
 
 RULE_LINE_SCHEMA = T.StructType([
@@ -76,7 +77,7 @@ def run_routing_stream(changes: DataFrame, start_rules: DataFrame, root: str, ch
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = rules.read()
         versions = rule_versions(rule_actions(start_rules, rule_changes(seen)))
-        ch = row_changes(parse_envelopes(batch)).select(*MESSAGE_KEY, "tbl", "op", "seq")
+        ch = row_changes(parse_envelopes(spread_scan(batch), ())).select(*MESSAGE_KEY, "tbl", "op", "seq")
         out = route_live(ch.dropDuplicates(MESSAGE_KEY), versions, "left")
         routed.write_batch(out.select(*MESSAGE_KEY, "tbl", "op", "sink_table"), batch_id)
 
