@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from changeflow.operators.envelope import parse_envelopes, row_changes
 from changeflow.operators.mirror import latest_per_key, mirror_store
+from changeflow.sources.tables import spread_scan
 from changeflow.streaming.runner import drain
 
 
@@ -21,7 +22,7 @@ def run_mirror_stream(stream: DataFrame, root: str, checkpoint: str) -> None:
     store = mirror_store(stream.sparkSession, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ch = row_changes(parse_envelopes(batch, ("after",))).select(
+        ch = row_changes(parse_envelopes(spread_scan(batch), ("after",))).select(
             "tbl", "key", "op", "after", "seq", "file_no", "pos")
         store.write_batch(latest_per_key(ch), batch_id)
 
