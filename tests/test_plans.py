@@ -74,3 +74,9 @@ def test_messages_are_dealt_out_by_text_before_they_are_parsed(spark, sf001):
     for df in (cdc.cdc_trim(spark, sf001), batch_audit(batch), batch_cells(batch, rules)):
         text = plan_text(df)
         assert "hashpartitioning(value" in text and "RoundRobin" not in text
+
+
+@pytest.mark.parametrize("query", [audit.audit_flatten])
+def test_copies_go_without_a_shuffle_of_parsed_images(spark, sf001, query):
+    above, _, below = plan_text(query(spark, sf001)).partition("Generate ")
+    assert "Exchange" not in above and below.count("Exchange ") == 1
