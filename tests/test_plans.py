@@ -76,7 +76,7 @@ def test_messages_are_dealt_out_by_text_before_they_are_parsed(spark, sf001):
         assert "hashpartitioning(value" in text and "RoundRobin" not in text
 
 
-@pytest.mark.parametrize("query", [audit.audit_flatten, cdc.cdc_trim])
+@pytest.mark.parametrize("query", [audit.audit_flatten, cdc.cdc_trim, cdc.decimal_decode])
 def test_copies_go_without_a_shuffle_of_parsed_images(spark, sf001, query):
     above, _, below = plan_text(query(spark, sf001)).partition("Generate ")
     assert "Exchange" not in above and below.count("Exchange ") == 1
