@@ -80,3 +80,9 @@ def test_messages_are_dealt_out_by_text_before_they_are_parsed(spark, sf001):
 def test_copies_go_without_a_shuffle_of_parsed_images(spark, sf001, query):
     above, _, below = plan_text(query(spark, sf001)).partition("Generate ")
     assert "Exchange" not in above and below.count("Exchange ") == 1
+
+
+@pytest.mark.parametrize("query", [dimensions.dim_as_of])
+def test_messages_are_dealt_out_before_parsing(spark, sf001, query):
+    below = plan_text(query(spark, sf001)).rpartition("Generate ")[2]
+    assert "Exchange" in below
