@@ -82,7 +82,8 @@ def test_copies_go_without_a_shuffle_of_parsed_images(spark, sf001, query):
     assert "Exchange" not in above and below.count("Exchange ") == 1
 
 
-@pytest.mark.parametrize("query", [dimensions.dim_as_of, dimensions.dim_diff, dimensions.dim_cells_with_positions, dimensions.dim_row_map, dimensions.dim_sync_cells])
+@pytest.mark.parametrize("query", [dimensions.dim_as_of, dimensions.dim_diff, dimensions.dim_cells_with_positions,
+                                   dimensions.dim_row_map, dimensions.dim_sync_cells, dimensions.dim_with_deletes])
 def test_messages_are_dealt_out_before_parsing(spark, sf001, query):
     below = plan_text(query(spark, sf001)).rpartition("Generate ")[2]
     assert "Exchange" in below
