@@ -33,7 +33,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = piece_encoder(tokenizer, False), end_id.to_bytes(4, "little")
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 2 << 20):
                 rows = []
                 ids = encoder.encode(part.column("text").to_pylist())
                 for doc_id, own in zip(part.column("doc_id").to_pylist(), ids, strict=True):
